@@ -12,30 +12,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiclass.functions.lexicon import MEDICAL_LEXICON, Lexicon
-from lexiclass.functions.text import normalize_whitespace, strip_terms, substring_count, tokens
+from lexiclass.functions.text import normalize_whitespace, strip_terms, tokens
 
 
 def score_column(cls: str) -> str:
     return f"{cls.lower()}_score"
 
 
-def keyword_count_columns(text: Column, lexicon: Lexicon) -> dict[str, Column]:
-    """One count column per class: keyword substrings in the lower-cased text."""
-    lowered = F.lower(text)
-    out = {}
-    for cls, kws in lexicon.keywords.items():
-        total = None
-        for kw in kws:
-            c = substring_count(lowered, kw.lower())
-            total = c if total is None else total + c
-        out[score_column(cls)] = total.cast("bigint")
-    return out
+def keyword_total(lowered: Column, keywords: list[str]) -> Column:
+    """Sum of non-overlapping substring counts of ``keywords`` in ``lowered``.
+
+    One higher-order ``aggregate`` over the keyword array keeps the generated
+    code small however long the lexicon is.
+    """
+    kws = F.array(*[F.lit(k.lower()) for k in keywords])
+    return F.aggregate(
+        kws, F.lit(0).cast("bigint"),
+        lambda acc, kw: acc + ((F.length(lowered) - F.length(F.replace(lowered, kw, F.lit(""))))
+                               / F.length(kw)).cast("bigint"))
+
+
+def with_lowered(df: DataFrame, text_col: str) -> DataFrame:
+    """Add ``_lower``, the lower-cased text, computed once per row."""
+    return df.withColumn("_lower", F.lower(F.col(text_col)))
 
 
 def keyword_scores(docs: DataFrame, lexicon: Lexicon = MEDICAL_LEXICON,
                    text_col: str = "text") -> DataFrame:
     """Add ``<class>_score`` columns to a document table."""
-    return docs.withColumns(keyword_count_columns(F.col(text_col), lexicon))
+    lowered = with_lowered(docs, text_col)
+    scores = {score_column(cls): keyword_total(F.col("_lower"), list(kws))
+              for cls, kws in lexicon.keywords.items()}
+    return lowered.withColumns(scores).drop("_lower")
 
 
 def label_columns(lexicon: Lexicon) -> dict[str, Column]:
@@ -89,27 +97,35 @@ def keyword_hit_profile(docs: DataFrame, lexicon: Lexicon = MEDICAL_LEXICON,
                         text_col: str = "text") -> DataFrame:
     """Documents hit, total hits and winner documents per keyword.
 
-    One aggregation pass computes three sums per keyword; the single result
-    row is then unpivoted to one row per keyword.
+    Each document yields its array of per-keyword counts; the array is
+    exploded by position and summed with map-side partial aggregation, so
+    only one small row per keyword and partition is shuffled. Keywords with
+    no hit are kept through a join from the lexicon table.
     """
-    lowered = F.lower(F.col(text_col))
+    spark = docs.sparkSession
     pairs = lexicon.keyword_rows()
-    counts = {f"_k{i}": substring_count(lowered, kw.lower()) for i, (_, kw) in enumerate(pairs)}
-    scored = weak_label(keyword_scores(docs, lexicon, text_col), lexicon).withColumns(counts)
-    aggs = []
-    for i, (cls, _) in enumerate(pairs):
-        k = F.col(f"_k{i}")
-        won = (F.col("reason") == "winner") & (F.col("label") == cls)
-        aggs += [F.sum(F.when(k > 0, 1).otherwise(0)).alias(f"d{i}"),
-                 F.sum(k).alias(f"h{i}"),
-                 F.sum(F.when((k > 0) & won, 1).otherwise(0)).alias(f"w{i}")]
-    totals = scored.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(cls).alias("class"), F.lit(kw).alias("keyword"),
-                              F.coalesce(F.col(f"d{i}"), F.lit(0)).cast("bigint").alias("documents"),
-                              F.coalesce(F.col(f"h{i}"), F.lit(0)).cast("bigint").alias("hits"),
-                              F.coalesce(F.col(f"w{i}"), F.lit(0)).cast("bigint").alias("winner_documents"))
-                     for i, (cls, kw) in enumerate(pairs)])
-    return totals.select(F.inline(rows))
+    kws = F.array(*[F.lit(kw.lower()) for _, kw in pairs])
+    owners = F.array(*[F.lit(cls) for cls, _ in pairs])
+
+    def count(kw: Column) -> Column:
+        low = F.col("_lower")
+        return ((F.length(low) - F.length(F.replace(low, kw, F.lit("")))) / F.length(kw)).cast("bigint")
+
+    scored = weak_label(keyword_scores(docs, lexicon, text_col), lexicon)
+    counted = with_lowered(scored, text_col).select(
+        "label", "reason", F.transform(kws, count).alias("_counts"))
+    hits = counted.select("label", "reason", F.posexplode("_counts").alias("pos", "k"))
+    won = (F.col("reason") == "winner") & (F.col("label") == F.element_at(owners, F.col("pos") + 1))
+    totals = hits.groupBy("pos").agg(
+        F.sum(F.when(F.col("k") > 0, 1).otherwise(0)).alias("documents"),
+        F.sum("k").alias("hits"),
+        F.sum(F.when((F.col("k") > 0) & won, 1).otherwise(0)).alias("winner_documents"))
+    table = spark.createDataFrame([(i, c, k) for i, (c, k) in enumerate(pairs)],
+                                  "pos int, class string, keyword string")
+    return (table.join(totals, "pos", "left")
+            .select("class", "keyword",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("documents", "hits", "winner_documents")]))
 
 
 def inflected_keyword_leak(labelled: DataFrame, lexicon: Lexicon = MEDICAL_LEXICON,

@@ -235,3 +235,26 @@ FILTER_CLASS_SQL = f"""
 WITH {sqlf.labelled_ctes()}
 SELECT doc_id, label, text FROM labelled WHERE label = 'Prevention'
 """
+
+KEYWORD_HIT_PROFILE_SQL = "WITH " + sqlf.labelled_ctes() + ",\nkw(class, keyword) AS (VALUES " + ", ".join(
+    f"({sqlf.sql_literal(c)}, {sqlf.sql_literal(k)})" for c, k in MEDICAL_LEXICON.keyword_rows()) + """),
+hits AS (
+  SELECT kw.class, kw.keyword, s.doc_id, l.label, l.reason,
+    (length(lower(s.text)) - length(replace(lower(s.text), kw.keyword, ''))) // length(kw.keyword) AS k
+  FROM scored s JOIN labelled l USING (doc_id) CROSS JOIN kw)
+SELECT class, keyword,
+  CAST(sum(CASE WHEN k > 0 THEN 1 ELSE 0 END) AS BIGINT) AS documents,
+  CAST(sum(k) AS BIGINT) AS hits,
+  CAST(sum(CASE WHEN k > 0 AND reason = 'winner' AND label = class THEN 1 ELSE 0 END) AS BIGINT)
+    AS winner_documents
+FROM hits GROUP BY class, keyword
+"""
+
+INFLECTED_KEYWORD_LEAK_SQL = "WITH " + sqlf.labelled_ctes() + """,
+words AS (SELECT doc_id, label, unnest(""" + sqlf.tokens_expr("text") + """) AS word FROM labelled),
+leaks AS (SELECT * FROM words WHERE regexp_matches(word, '""" + "|".join(
+    k for _, k in MEDICAL_LEXICON.keyword_rows() if " " not in k) + """'))
+SELECT label, word, CAST(count(DISTINCT doc_id) AS BIGINT) AS documents,
+  CAST(count(*) AS BIGINT) AS occurrences
+FROM leaks GROUP BY label, word
+"""
