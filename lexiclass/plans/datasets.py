@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lexiclass.operators import manifests as mops
 from lexiclass.operators import sampling
 from lexiclass.plans import sql_fragments as sqlf
-from lexiclass.plans.inputs import labelled_documents, sentence_rows
+from lexiclass.plans.inputs import labelled_documents, materialize, sentence_rows
 from lexiclass.session import fresh_folder, job_folder
 from lexiclass.sources import manifest as msrc
 from lexiclass.sources.tables import read_table
@@ -47,7 +47,7 @@ def prepare_rows(labelled: DataFrame, manifest_path: str, target: int = TARGET,
     spark = labelled.sparkSession
     existing = msrc.read_manifest(spark, manifest_path)
     if order == "balance_first":
-        rows = balanced_rows(labelled, target, seed)
+        rows = materialize(balanced_rows(labelled, target, seed))
         if existing is None:
             rows = sampling.stratified_split(rows, test_fraction, seed)
     elif order == "split_first":
@@ -57,6 +57,7 @@ def prepare_rows(labelled: DataFrame, manifest_path: str, target: int = TARGET,
         else:
             assigned = existing.select("doc_id", "split").distinct()
             docs = docs.join(assigned, "doc_id")
+        docs = materialize(docs)
         train = docs.where(F.col("split") == "train").drop("split", "draw")
         train_target = round((1 - test_fraction) * target)
         balanced_train = balanced_rows(train, train_target, seed).withColumn("split", F.lit("train"))
@@ -70,10 +71,11 @@ def prepare_rows(labelled: DataFrame, manifest_path: str, target: int = TARGET,
             raise msrc.ManifestMismatch(f"manifest at {manifest_path} was written with other settings")
         entries = existing.select("doc_id", "draw", "split").distinct()
         rows = rows.join(entries, ["doc_id", "draw"], "left")
+        rows = materialize(rows.select(*PREPARED_COLUMNS))
         if rows.where(F.col("split").isNull()).limit(1).count():
             raise msrc.ManifestMismatch(f"manifest at {manifest_path} does not cover this corpus")
-        return rows.select(*PREPARED_COLUMNS)
-    rows = rows.select(*PREPARED_COLUMNS)
+        return rows
+    rows = materialize(rows.select(*PREPARED_COLUMNS))
     run = run_id or f"seed{seed}-n{target}-f{test_fraction}"
     msrc.write_manifest(msrc.manifest_rows(rows, seed, target, test_fraction, run), manifest_path)
     return rows
@@ -83,7 +85,7 @@ def prepared(spark: SparkSession, folder: str, order: str = "balance_first") ->
     """Prepared rows of a corpus folder, with the manifest kept beside the job."""
     job = "prepare_dataset" if order == "balance_first" else "prepare_dataset_leak_free"
     manifest_path = f"{job_folder(spark, job, folder)}/manifest"
-    rows = prepare_rows(labelled_documents(spark, folder), manifest_path, order=order)
+    rows = prepare_rows(materialize(labelled_documents(spark, folder)), manifest_path, order=order)
     out = fresh_folder(spark, job, folder)
     rows.write.parquet(out)
     return spark.read.parquet(out)
@@ -102,22 +104,22 @@ def class_quotas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balance_classes(spark: SparkSession, folder: str) -> DataFrame:
-    return balanced_rows(labelled_documents(spark, folder)).select("doc_id", "draw", "label", "text")
+    return balanced_rows(materialize(labelled_documents(spark, folder))).select("doc_id", "draw", "label", "text")
 
 
 def cap_classes(spark: SparkSession, folder: str) -> DataFrame:
-    labelled = labelled_documents(spark, folder)
+    labelled = materialize(labelled_documents(spark, folder))
     quotas = sampling.class_quotas(labelled, TARGET)
     return sampling.cap_classes(labelled, quotas, SEED).select("doc_id", "label", "text")
 
 
 def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
-    rows = balanced_rows(labelled_documents(spark, folder))
+    rows = balanced_rows(materialize(labelled_documents(spark, folder)))
     return sampling.shuffle_rows(rows, SEED).select("position", "doc_id", "draw", "label", "text")
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
-    rows = balanced_rows(labelled_documents(spark, folder))
+    rows = balanced_rows(materialize(labelled_documents(spark, folder)))
     return sampling.first_shuffled(rows, n, SEED).select("position", "doc_id", "label", "text")
 
 
@@ -127,17 +129,17 @@ def sample_per_class(spark: SparkSession, folder: str, n: int = 500) -> DataFram
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
-    rows = balanced_rows(labelled_documents(spark, folder))
+    rows = materialize(balanced_rows(materialize(labelled_documents(spark, folder))))
     return sampling.stratified_split(rows, TEST_FRACTION, SEED).select("doc_id", "draw", "label", "split")
 
 
 def three_way_split(spark: SparkSession, folder: str) -> DataFrame:
-    rows = balanced_rows(labelled_documents(spark, folder))
+    rows = materialize(balanced_rows(materialize(labelled_documents(spark, folder))))
     return sampling.three_way_split(rows, TEST_FRACTION, 0.1, SEED).select("doc_id", "draw", "label", "split")
 
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    labelled = labelled_documents(spark, folder)
+    labelled = materialize(labelled_documents(spark, folder))
     before = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit("labelled"))
     after = (balanced_rows(labelled).groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
              .withColumn("stage", F.lit("balanced")))
@@ -147,7 +149,8 @@ def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     lines = sentence_rows(spark, folder)
     first = lines.agg(F.count(F.lit(1)).alias("sentences"), F.countDistinct("abstract_id").alias("documents"))
-    rows = sampling.stratified_split(balanced_rows(labelled_documents(spark, folder)), TEST_FRACTION, SEED)
+    balanced = materialize(balanced_rows(materialize(labelled_documents(spark, folder))))
+    rows = sampling.stratified_split(balanced, TEST_FRACTION, SEED)
     later = rows.agg(F.count(F.lit(1)).alias("balanced"),
                      F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).alias("train"),
                      F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).alias("test"))
@@ -159,7 +162,8 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_manifest_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the split membership of the balanced corpus and read it back."""
-    rows = sampling.stratified_split(balanced_rows(labelled_documents(spark, folder)), TEST_FRACTION, SEED)
+    balanced = materialize(balanced_rows(materialize(labelled_documents(spark, folder))))
+    rows = sampling.stratified_split(balanced, TEST_FRACTION, SEED)
     path = f"{fresh_folder(spark, 'split_manifest_write', folder)}/manifest"
     msrc.write_manifest(msrc.manifest_rows(rows, SEED, TARGET, TEST_FRACTION, "split_manifest_write"), path)
     return spark.read.parquet(path).select("doc_id", "draw", "split", "seed", "target_size", "test_fraction")

@@ -23,3 +23,15 @@ def labelled_documents(spark: SparkSession, folder: str,
                        lexicon: Lexicon = MEDICAL_LEXICON) -> DataFrame:
     """``doc_id, label, reason, text`` with cleaned text."""
     return label_documents(documents(spark, folder), lexicon).select("doc_id", "label", "reason", "text")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the session's checkpoint folder.
+
+    Used where a job reads the same intermediate table several times (class
+    counts, ranks, writes), so document assembly and labelling run once.
+    """
+    from lexiclass.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

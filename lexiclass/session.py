@@ -28,6 +28,10 @@ def build_session(app_name: str = "lexiclass", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Text jobs are CPU-bound per byte: let AQE keep at least one
+        # partition per core for small inputs instead of merging them into
+        # one 1 MB partition. Large inputs still use the advisory size.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
