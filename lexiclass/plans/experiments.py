@@ -98,9 +98,9 @@ def cross_validate(corpus: DataFrame, kind: str, grid: Sequence[float], folds: i
 
     Training documents are assigned to ``folds`` stratified folds by a
     seeded hash rank within each class. For every fold the vocabulary and
-    IDF are refitted on the other folds. Naive Bayes sums are computed once
-    per fold and reused for every ``alpha``; logistic regression is fitted
-    per fold and ``C``.
+    IDF are refitted on the other folds, once; every parameter value is then
+    fitted on those features and all values are scored in one aggregation.
+    Naive Bayes (``alpha``) and logistic regression (``C``) are supported.
     """
     spark = corpus.sparkSession
     train = corpus.where(F.col("split") == "train")
@@ -109,11 +109,21 @@ def cross_validate(corpus: DataFrame, kind: str, grid: Sequence[float], folds: i
     rows = []
     for f in range(folds):
         fold_rows = assigned.withColumn("split", F.when(F.col("fold") == f, "test").otherwise("train"))
+        fitted = modeling.fit_features(fold_rows, stop_words)
+        classes = modeling.classes_of(fitted.train_rows)
+        held = fold_rows.where(F.col("split") == "test").select("doc_id", "label")
+        preds = None
         for value in grid:
-            model = modeling.train(fold_rows, kind, alpha=value, c=value, stop_words=stop_words)
-            preds = modeling.predictions(model, fold_rows).withColumn("model", F.lit(kind))
-            f1 = ev.averaged_metrics(preds, model.classes).first()["macro_f1"]
-            rows.append((kind, float(value), f, float(f1)))
+            if kind == "naive_bayes":
+                coef = mo.train_naive_bayes(fitted.weights, fitted.train_rows, fitted.vocabulary, classes, value)
+            else:
+                coef = mo.train_logistic_regression(fitted.weights, fitted.train_rows, fitted.vocabulary,
+                                                    classes, value)
+            scored = mo.predict(mo.class_scores(fitted.weights, coef, classes, held), classes)
+            tagged = scored.withColumn("model", F.lit(str(float(value))))
+            preds = tagged if preds is None else preds.unionByName(tagged)
+        for r in ev.averaged_metrics(preds, classes).collect():
+            rows.append((kind, float(r["model"]), f, float(r["macro_f1"])))
     scores = spark.createDataFrame(rows, "model string, value double, fold int, macro_f1 double")
     summary = scores.groupBy("model", "value").agg(
         F.avg("macro_f1").alias("mean_macro_f1"), F.stddev_samp("macro_f1").alias("std_macro_f1"),

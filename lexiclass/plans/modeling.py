@@ -45,13 +45,13 @@ def fit_features(rows: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS
     Texts are tokenised once per document, not once per copy.
     """
     docs = rows.select("doc_id", "text").dropDuplicates(["doc_id"])
-    tf = fe.term_frequencies(docs, stop_words).persist()
+    tf = materialize(fe.term_frequencies(docs, stop_words))
     train_rows = (rows.where(F.col("split") == "train")
                   .groupBy("doc_id", "label").agg(F.count(F.lit(1)).alias("copies")))
     n_train = int(train_rows.agg(F.sum("copies")).first()[0] or 0)
     vocab = fe.fit_idf(fe.fit_vocabulary(tf, train_rows.select("doc_id", "copies"), min_df, max_features),
                        n_train)
-    vocab = vocab.persist()
+    vocab = materialize(vocab)
     weights = fe.tfidf(tf, vocab)
     return FittedFeatures(vocab, weights, train_rows, n_train)
 
@@ -115,7 +115,7 @@ def train(corpus: DataFrame, kind: str = "naive_bayes", alpha: float = NB_ALPHA,
         coef = mo.train_logistic_regression(fitted.weights, fitted.train_rows, fitted.vocabulary, classes, c)
     else:
         raise ValueError(f"unknown model kind {kind!r}")
-    return TrainedModel(kind, classes, coef.persist(), fitted)
+    return TrainedModel(kind, classes, materialize(coef), fitted)
 
 
 def predictions(model: TrainedModel, corpus: DataFrame, split: str = "test") -> DataFrame:

@@ -30,7 +30,8 @@ def approx_word_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     labelled = labelled_documents(spark, folder)
-    terms = fe.term_frequencies(labelled.select("doc_id", "label", "text"), id_cols=("doc_id", "label"))
+    toks = fe.remove_stop_words(fe.tokenize(labelled.select("label", "text")))
+    terms = toks.select("label", F.explode(fe.unigrams_and_bigrams(F.col("tokens"))).alias("term"))
     return pr.approx_vocabulary_size(terms)
 
 
