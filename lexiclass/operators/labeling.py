@@ -19,31 +19,41 @@ def score_column(cls: str) -> str:
     return f"{cls.lower()}_score"
 
 
-def keyword_total(lowered: Column, keywords: list[str]) -> Column:
-    """Sum of non-overlapping substring counts of ``keywords`` in ``lowered``.
+def keyword_counts(lowered: Column, keywords: list[str]) -> Column:
+    """Array of non-overlapping substring counts, one per keyword.
 
-    One higher-order ``aggregate`` over the keyword array keeps the generated
+    One higher-order ``transform`` over the keyword array keeps the generated
     code small however long the lexicon is.
     """
     kws = F.array(*[F.lit(k.lower()) for k in keywords])
-    return F.aggregate(
-        kws, F.lit(0).cast("bigint"),
-        lambda acc, kw: acc + ((F.length(lowered) - F.length(F.replace(lowered, kw, F.lit(""))))
-                               / F.length(kw)).cast("bigint"))
+    return F.transform(
+        kws, lambda kw: ((F.length(lowered) - F.length(F.replace(lowered, kw, F.lit("")))) / F.length(kw))
+        .cast("bigint"))
 
 
-def with_lowered(df: DataFrame, text_col: str) -> DataFrame:
-    """Add ``_lower``, the lower-cased text, computed once per row."""
-    return df.withColumn("_lower", F.lower(F.col(text_col)))
+def with_keyword_counts(df: DataFrame, lexicon: Lexicon, text_col: str) -> DataFrame:
+    """Add ``_counts``: per-keyword counts in the lexicon's declared order."""
+    keywords = [kw for _, kw in lexicon.keyword_rows()]
+    lowered = df.withColumn("_lower", F.lower(F.col(text_col)))
+    return lowered.withColumn("_counts", keyword_counts(F.col("_lower"), keywords)).drop("_lower")
+
+
+def class_sums(lexicon: Lexicon) -> dict[str, Column]:
+    """Score columns as sums of the class's positions in ``_counts``."""
+    out, pos = {}, 0
+    for cls, kws in lexicon.keywords.items():
+        total = F.lit(0).cast("bigint")
+        for i in range(pos, pos + len(kws)):
+            total = total + F.col("_counts")[i]
+        out[score_column(cls)] = total
+        pos += len(kws)
+    return out
 
 
 def keyword_scores(docs: DataFrame, lexicon: Lexicon = MEDICAL_LEXICON,
                    text_col: str = "text") -> DataFrame:
     """Add ``<class>_score`` columns to a document table."""
-    lowered = with_lowered(docs, text_col)
-    scores = {score_column(cls): keyword_total(F.col("_lower"), list(kws))
-              for cls, kws in lexicon.keywords.items()}
-    return lowered.withColumns(scores).drop("_lower")
+    return with_keyword_counts(docs, lexicon, text_col).withColumns(class_sums(lexicon)).drop("_counts")
 
 
 def label_columns(lexicon: Lexicon) -> dict[str, Column]:
@@ -97,23 +107,15 @@ def keyword_hit_profile(docs: DataFrame, lexicon: Lexicon = MEDICAL_LEXICON,
                         text_col: str = "text") -> DataFrame:
     """Documents hit, total hits and winner documents per keyword.
 
-    Each document yields its array of per-keyword counts; the array is
-    exploded by position and summed with map-side partial aggregation, so
+    Each document's keyword counts are computed once, as an array; the array
+    is exploded by position and summed with map-side partial aggregation, so
     only one small row per keyword and partition is shuffled. Keywords with
     no hit are kept through a join from the lexicon table.
     """
     spark = docs.sparkSession
     pairs = lexicon.keyword_rows()
-    kws = F.array(*[F.lit(kw.lower()) for _, kw in pairs])
     owners = F.array(*[F.lit(cls) for cls, _ in pairs])
-
-    def count(kw: Column) -> Column:
-        low = F.col("_lower")
-        return ((F.length(low) - F.length(F.replace(low, kw, F.lit("")))) / F.length(kw)).cast("bigint")
-
-    scored = weak_label(keyword_scores(docs, lexicon, text_col), lexicon)
-    counted = with_lowered(scored, text_col).select(
-        "label", "reason", F.transform(kws, count).alias("_counts"))
+    counted = weak_label(with_keyword_counts(docs, lexicon, text_col).withColumns(class_sums(lexicon)), lexicon)
     hits = counted.select("label", "reason", F.posexplode("_counts").alias("pos", "k"))
     won = (F.col("reason") == "winner") & (F.col("label") == F.element_at(owners, F.col("pos") + 1))
     totals = hits.groupBy("pos").agg(

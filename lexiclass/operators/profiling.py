@@ -22,12 +22,20 @@ from lexiclass.functions.text import CLOUD_WORD_PATTERN, word_count
 KERNEL_REACH = 40.0
 
 
+def _cloud_word(w: Column) -> Column:
+    lowered = F.lower(w)
+    return F.when(lowered.endswith("'s"), F.left(lowered, F.length(lowered) - 2)).otherwise(lowered)
+
+
+def _keep_word(w: Column) -> Column:
+    return ~w.rlike("^\\p{Nd}+$") & (F.length(w) > 0)
+
+
 def cloud_words(text: Column) -> Column:
     """Word-cloud words of a text, lower-cased, trailing "'s" removed, pure
     numbers dropped (stop words are removed by the caller)."""
-    raw = F.transform(F.regexp_extract_all(text, F.lit(CLOUD_WORD_PATTERN), 0), lambda w: F.lower(w))
-    trimmed = F.transform(raw, lambda w: F.when(w.endswith("'s"), F.regexp_replace(w, "'s$", "")).otherwise(w))
-    return F.filter(trimmed, lambda w: ~w.rlike("^\\p{Nd}+$") & (F.length(w) > 0))
+    raw = F.regexp_extract_all(text, F.lit(CLOUD_WORD_PATTERN), 0)
+    return F.filter(F.transform(raw, _cloud_word), _keep_word)
 
 
 def merge_plurals(counts: DataFrame, key: Sequence[str], word_col: str = "word") -> DataFrame:
@@ -55,8 +63,10 @@ def class_terms(labelled: DataFrame, top: int = 200, stop_words: Sequence[str] =
                 text_col: str = "text") -> DataFrame:
     """Top words per label with weights relative to the label's top count:
     ``label, word, count, weight, rank``."""
-    words = labelled.select("label", F.explode(cloud_words(F.col(text_col))).alias("word"))
-    counts = (words.where(~F.col("word").isin(list(stop_words)))
+    raw = labelled.select("label", F.explode(F.regexp_extract_all(F.col(text_col), F.lit(CLOUD_WORD_PATTERN), 0))
+                          .alias("raw"))
+    words = raw.select("label", _cloud_word(F.col("raw")).alias("word"))
+    counts = (words.where(_keep_word(F.col("word")) & ~F.col("word").isin(list(stop_words)))
               .groupBy("label", "word").agg(F.count(F.lit(1)).alias("count")))
     merged, _ = merge_plurals(counts, ["label"])
     order = Window.partitionBy("label").orderBy(F.col("count").desc(), F.col("word"))

@@ -11,7 +11,9 @@ from lexiclass.sources.tables import read_table
 
 
 def sentence_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "abstract_lines")
+    """The sentence table; a scan with fewer splits than cores (one large
+    row group) is spread out so the first aggregation runs in parallel."""
+    return read_table(spark, folder, "abstract_lines", min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
