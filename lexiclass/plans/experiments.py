@@ -18,6 +18,7 @@ from lexiclass.operators import models as mo
 from lexiclass.operators import saved_models as sm
 from lexiclass.operators import sampling
 from lexiclass.plans import datasets, modeling
+from lexiclass.plans import sql_fragments as sqlf
 from lexiclass.plans.inputs import labelled_documents, materialize
 from lexiclass.session import fresh_folder
 from lexiclass.sources import metrics_json, model_store
@@ -167,3 +168,69 @@ def run_experiment(spark: SparkSession, folder: str, order: str = "split_first")
     ev.confusion_matrix(preds, classes).write.parquet(f"{out}/confusion")
     summary = ev.evaluate_model(preds, classes)
     return ev.compare_models(summary, read_table(spark, folder, "reported_scores"))
+
+
+_NAIVE_BAYES = f"""{sqlf.labelled_ctes()},
+{sqlf.hash_split_ctes()},
+{sqlf.tokens_ctes('corpus')},
+{sqlf.naive_bayes_ctes()}"""
+
+TRAIN_AND_EVALUATE_NAIVE_BAYES_SQL = f"""
+WITH {_NAIVE_BAYES},
+cls_pos AS (SELECT label AS cls, row_number() OVER (ORDER BY label) AS i FROM classes),
+sg AS (SELECT c.cls, s.probability[c.i] AS score, sum(CASE WHEN s.label = c.cls THEN 1 ELSE 0 END) AS pos,
+              sum(CASE WHEN s.label <> c.cls THEN 1 ELSE 0 END) AS neg
+       FROM nb_scored s CROSS JOIN cls_pos c GROUP BY ALL),
+st AS (SELECT cls, sum(pos) AS positives, sum(neg) AS negatives FROM sg GROUP BY cls),
+cum AS (SELECT *, sum(neg) OVER (PARTITION BY cls ORDER BY score DESC
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_neg FROM sg),
+auc AS (SELECT cls AS label, CASE WHEN positives > 0 AND negatives > 0 THEN
+          sum(pos * (negatives - cum_neg + neg / 2.0)) / (positives * negatives) END AS auc
+        FROM cum JOIN st USING (cls) GROUP BY cls, positives, negatives),
+rows_per AS (SELECT label, CAST(sum(CASE WHEN split = 'train' THEN 1 ELSE 0 END) AS BIGINT) AS train_rows,
+                    CAST(sum(CASE WHEN split = 'test' THEN 1 ELSE 0 END) AS BIGINT) AS test_rows
+             FROM corpus GROUP BY label),
+conf AS (SELECT label,
+           CAST(sum(CASE WHEN prediction = 'Diagnosis' THEN 1 ELSE 0 END) AS BIGINT) AS predicted_diagnosis,
+           CAST(sum(CASE WHEN prediction = 'Prevention' THEN 1 ELSE 0 END) AS BIGINT) AS predicted_prevention,
+           CAST(sum(CASE WHEN prediction = 'Treatment' THEN 1 ELSE 0 END) AS BIGINT) AS predicted_treatment
+         FROM nb_scored GROUP BY label)
+SELECT label, train_rows, test_rows, coalesce(predicted_diagnosis, 0) AS predicted_diagnosis,
+  coalesce(predicted_prevention, 0) AS predicted_prevention, coalesce(predicted_treatment, 0) AS predicted_treatment,
+  auc
+FROM rows_per LEFT JOIN conf USING (label) LEFT JOIN auc USING (label)
+"""
+
+MODEL_SAVE_LOAD_SQL = f"""
+WITH {_NAIVE_BAYES}
+SELECT m.label, m.term_id, m.term, v.idf, m.coefficient FROM model m LEFT JOIN vocab v USING (term_id)
+"""
+
+TOP_FEATURES_SQL = """
+WITH t AS (SELECT DISTINCT model_id, term_id, term FROM model_terms),
+j AS (SELECT w.model_id, w.class_name, t.term, w.weight FROM model_weights w JOIN t USING (model_id, term_id)
+      WHERE w.term_id IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY model_id, class_name ORDER BY weight DESC, term) AS rank FROM j)
+SELECT model_id, class_name, CAST(rank AS INTEGER) AS rank, term, weight AS coefficient FROM r WHERE rank <= 15
+"""
+
+SCORE_WITH_SAVED_MODEL_SQL = f"""
+WITH {sqlf.labelled_ctes()},
+{sqlf.tokens_ctes('labelled')},
+vocab AS (SELECT DISTINCT model_id, term_id, term, idf FROM model_terms),
+raw AS (SELECT v.model_id, tf.doc_id, v.term_id, (1 + ln(tf.tf)) * v.idf AS w FROM tf JOIN vocab v USING (term)),
+wt AS (SELECT model_id, doc_id, term_id, w / sqrt(sum(w * w) OVER (PARTITION BY model_id, doc_id)) AS weight FROM raw),
+cls AS (SELECT DISTINCT model_id, class_id, class_name FROM model_weights),
+icp AS (SELECT model_id, class_id, weight AS b FROM model_weights WHERE term_id IS NULL),
+dot AS (SELECT wt.model_id, wt.doc_id, mw.class_id, sum(wt.weight * mw.weight) AS d
+        FROM wt JOIN model_weights mw ON mw.model_id = wt.model_id AND mw.term_id = wt.term_id GROUP BY ALL),
+sc AS (SELECT c.model_id, l.doc_id, c.class_id, c.class_name, i.b + coalesce(d.d, 0) AS score
+       FROM labelled l CROSS JOIN cls c JOIN icp i USING (model_id, class_id)
+       LEFT JOIN dot d ON d.model_id = c.model_id AND d.doc_id = l.doc_id AND d.class_id = c.class_id),
+sh AS (SELECT *, exp(score - max(score) OVER (PARTITION BY model_id, doc_id)) AS e,
+              row_number() OVER (PARTITION BY model_id, doc_id ORDER BY score DESC, class_id) AS pos FROM sc),
+so AS (SELECT *, e / sum(e) OVER (PARTITION BY model_id, doc_id) AS p FROM sh)
+SELECT model_id, doc_id, max(CASE WHEN pos = 1 THEN class_name END) AS prediction,
+  list(p ORDER BY class_id) AS probability
+FROM so GROUP BY model_id, doc_id
+"""

@@ -19,6 +19,7 @@ from lexiclass.functions.lexicon import ENGLISH_STOP_WORDS
 from lexiclass.operators import features as fe
 from lexiclass.operators import models as mo
 from lexiclass.operators import sampling
+from lexiclass.plans import sql_fragments as sqlf
 from lexiclass.plans.datasets import SEED, TEST_FRACTION, prepare_dataset
 from lexiclass.plans.inputs import labelled_documents, materialize
 from lexiclass.session import fresh_folder
@@ -154,3 +155,41 @@ def save_model(model: TrainedModel, path: str) -> None:
     from lexiclass.sources.model_store import write_model
 
     write_model(model.features.vocabulary, model.coefficients, model.classes, path)
+
+
+TOKENIZE_SQL = f"""
+WITH {sqlf.labelled_ctes()}
+SELECT doc_id, {sqlf.tokens_expr('text')} AS tokens FROM labelled
+"""
+
+REMOVE_STOP_WORDS_SQL = f"""
+WITH {sqlf.labelled_ctes()},
+{sqlf.tokens_ctes('labelled')}
+SELECT doc_id, tk AS tokens FROM toks
+"""
+
+NGRAMS_SQL = f"""
+WITH {sqlf.labelled_ctes()},
+{sqlf.tokens_ctes('labelled')}
+SELECT doc_id, term, CAST(tf AS BIGINT) AS tf FROM tf
+"""
+
+_NAIVE_BAYES = f"""{sqlf.labelled_ctes()},
+{sqlf.hash_split_ctes()},
+{sqlf.tokens_ctes('corpus')},
+{sqlf.naive_bayes_ctes()}"""
+
+TRAIN_NAIVE_BAYES_SQL = f"""
+WITH {_NAIVE_BAYES}
+SELECT label, term_id, term, coefficient FROM model
+"""
+
+PREDICT_CLASS_SQL = f"""
+WITH {_NAIVE_BAYES}
+SELECT doc_id, label, prediction FROM nb_scored
+"""
+
+PREDICT_PROBA_SQL = f"""
+WITH {_NAIVE_BAYES}
+SELECT doc_id, label, prediction, probability FROM nb_scored
+"""

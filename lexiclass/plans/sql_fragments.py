@@ -94,3 +94,66 @@ scored AS (
 labelled AS (
   SELECT doc_id, {label} AS label, {reason} AS reason, {clean_expr('text', lexicon)} AS text
   FROM scored)"""
+
+
+def tokens_ctes(source: str, keep: str = "doc_id") -> str:
+    """``toks(<keep>, tk)``: tokens without stop words; ``terms(<keep>, term)``:
+    unigrams and bigrams of them; ``tf(<keep>, term, tf)``."""
+    return f"""toks AS (
+  SELECT {keep}, list_filter({tokens_expr('text')}, lambda x: NOT list_contains({stop_words_list()}, x)) AS tk
+  FROM {source}),
+terms AS (
+  SELECT {keep}, unnest(tk) AS term FROM toks
+  UNION ALL
+  SELECT {keep}, unnest(list_transform(range(1, len(tk)), lambda i: tk[i] || ' ' || tk[i + 1])) AS term FROM toks),
+tf AS (SELECT {keep}, term, count(*) AS tf FROM terms GROUP BY ALL)"""
+
+
+def hash_split_ctes(source: str = "labelled", fraction: float = 0.2, seed: int = 42) -> str:
+    """``corpus(doc_id, label, text, split)``: within each label the lowest
+    ``md5('<seed>:split:' || doc_id)`` documents are test, ``ceil(fraction n)``
+    in all, shared by largest remainder with ties by label."""
+    return f"""cnt AS (SELECT label, count(*) AS n_c FROM {source} GROUP BY label),
+tot AS (SELECT sum(n_c) AS n, CAST(ceil(CAST({fraction} AS DOUBLE) * sum(n_c)) AS BIGINT) AS t FROM cnt),
+alloc0 AS (SELECT label, (t * n_c) // n AS base, (t * n_c) % n AS rem, t FROM cnt, tot),
+alloc AS (SELECT label, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, label)
+                                   <= max(t) OVER () - sum(base) OVER () THEN 1 ELSE 0 END AS quota FROM alloc0),
+ranked AS (SELECT s.*, row_number() OVER (PARTITION BY label ORDER BY md5('{seed}:split:' || doc_id), doc_id) AS r
+           FROM {source} s),
+corpus AS (SELECT doc_id, label, text, CASE WHEN r <= quota THEN 'test' ELSE 'train' END AS split
+           FROM ranked JOIN alloc USING (label))"""
+
+
+def naive_bayes_ctes(alpha: float = 0.05, min_df: int = 5, max_features: int = 50_000) -> str:
+    """From ``corpus`` and ``tf``: ``vocab``, ``weights``, ``model`` (label,
+    term_id, term, coefficient), ``prior`` and ``scored`` test predictions
+    (doc_id, label, prediction, probability)."""
+    return f"""train_docs AS (SELECT doc_id, label FROM corpus WHERE split = 'train'),
+ntrain AS (SELECT count(*) AS n FROM train_docs),
+stats AS (SELECT term, count(*) AS df, sum(tf) AS total FROM tf JOIN train_docs USING (doc_id) GROUP BY term),
+vocab0 AS (SELECT term, df, total FROM stats WHERE df >= {min_df} ORDER BY total DESC, term LIMIT {max_features}),
+vocab AS (SELECT CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_id, term, df,
+                 ln((1 + n) / (1 + df)) + 1 AS idf FROM vocab0, ntrain),
+raw AS (SELECT doc_id, term_id, (1 + ln(tf)) * idf AS w FROM tf JOIN vocab USING (term)),
+weights AS (SELECT doc_id, term_id, w / sqrt(sum(w * w) OVER (PARTITION BY doc_id)) AS weight FROM raw),
+classes AS (SELECT DISTINCT label FROM train_docs),
+sums AS (SELECT label, term_id, sum(weight) AS s FROM weights JOIN train_docs USING (doc_id) GROUP BY ALL),
+grid AS (SELECT c.label, v.term_id, v.term, coalesce(sums.s, 0) AS s
+         FROM classes c CROSS JOIN vocab v LEFT JOIN sums USING (label, term_id)),
+vsize AS (SELECT count(*) AS v FROM vocab),
+totals AS (SELECT label, sum(s) AS total FROM grid GROUP BY label),
+coef AS (SELECT label, term_id, term, ln((s + {alpha}) / (total + {alpha} * v)) AS coefficient
+         FROM grid JOIN totals USING (label), vsize),
+prior AS (SELECT label, ln(count(*) / max(n)) AS coefficient FROM train_docs, ntrain GROUP BY label),
+model AS (SELECT label, term_id, term, coefficient FROM coef
+          UNION ALL SELECT label, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), coefficient FROM prior),
+test_docs AS (SELECT doc_id, label FROM corpus WHERE split = 'test'),
+dot AS (SELECT w.doc_id, c.label AS cls, sum(w.weight * c.coefficient) AS d
+        FROM weights w JOIN test_docs USING (doc_id) JOIN coef c USING (term_id) GROUP BY ALL),
+sc AS (SELECT t.doc_id, t.label, p.label AS cls, p.coefficient + coalesce(d.d, 0) AS score
+       FROM test_docs t CROSS JOIN prior p LEFT JOIN dot d ON d.doc_id = t.doc_id AND d.cls = p.label),
+shifted AS (SELECT *, exp(score - max(score) OVER (PARTITION BY doc_id)) AS e,
+                   row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, cls) AS pos FROM sc),
+soft AS (SELECT *, e / sum(e) OVER (PARTITION BY doc_id) AS p FROM shifted),
+nb_scored AS (SELECT doc_id, label, max(CASE WHEN pos = 1 THEN cls END) AS prediction,
+                  list(p ORDER BY cls) AS probability FROM soft GROUP BY doc_id, label)"""

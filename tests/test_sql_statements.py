@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from lexiclass.plans import corpus, datasets, evaluation, profiling, training
+from lexiclass.plans import corpus, datasets, evaluation, experiments, modeling, profiling, training
 from tests.frames import same_rows
 
-MODULES = [corpus, datasets, evaluation, profiling, training]
+MODULES = [corpus, datasets, evaluation, experiments, modeling, profiling, training]
 CASES = [(m, name[: -len("_SQL")].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_")]
 
@@ -20,7 +20,8 @@ def test_job_matches_sql(spark, sf0001, module, job):
     assert ok, detail
 
 
-@pytest.mark.parametrize("job", ["label_documents", "keyword_hit_profile", "class_terms", "roc_curve"])
+@pytest.mark.parametrize("job", ["label_documents", "keyword_hit_profile", "class_terms", "roc_curve",
+                                 "train_naive_bayes", "predict_proba"])
 def test_job_matches_sql_on_odd_rows(spark, job):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     module = next(m for m, j in CASES if j == job)
