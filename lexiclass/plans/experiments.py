@@ -220,12 +220,13 @@ WITH {sqlf.labelled_ctes()},
 vocab AS (SELECT DISTINCT model_id, term_id, term, idf FROM model_terms),
 raw AS (SELECT v.model_id, tf.doc_id, v.term_id, (1 + ln(tf.tf)) * v.idf AS w FROM tf JOIN vocab v USING (term)),
 wt AS (SELECT model_id, doc_id, term_id, w / sqrt(sum(w * w) OVER (PARTITION BY model_id, doc_id)) AS weight FROM raw),
-cls AS (SELECT DISTINCT model_id, class_id, class_name FROM model_weights),
-icp AS (SELECT model_id, class_id, weight AS b FROM model_weights WHERE term_id IS NULL),
+mwa AS (SELECT model_id, class_id, term_id, sum(weight) AS weight FROM model_weights GROUP BY ALL),
+cls AS (SELECT model_id, class_id, min(class_name) AS class_name FROM model_weights GROUP BY ALL),
+icp AS (SELECT model_id, class_id, weight AS b FROM mwa WHERE term_id IS NULL),
 dot AS (SELECT wt.model_id, wt.doc_id, mw.class_id, sum(wt.weight * mw.weight) AS d
-        FROM wt JOIN model_weights mw ON mw.model_id = wt.model_id AND mw.term_id = wt.term_id GROUP BY ALL),
-sc AS (SELECT c.model_id, l.doc_id, c.class_id, c.class_name, i.b + coalesce(d.d, 0) AS score
-       FROM labelled l CROSS JOIN cls c JOIN icp i USING (model_id, class_id)
+        FROM wt JOIN mwa mw ON mw.model_id = wt.model_id AND mw.term_id = wt.term_id GROUP BY ALL),
+sc AS (SELECT c.model_id, l.doc_id, c.class_id, c.class_name, coalesce(i.b, 0) + coalesce(d.d, 0) AS score
+       FROM labelled l CROSS JOIN cls c LEFT JOIN icp i ON i.model_id = c.model_id AND i.class_id = c.class_id
        LEFT JOIN dot d ON d.model_id = c.model_id AND d.doc_id = l.doc_id AND d.class_id = c.class_id),
 sh AS (SELECT *, exp(score - max(score) OVER (PARTITION BY model_id, doc_id)) AS e,
               row_number() OVER (PARTITION BY model_id, doc_id ORDER BY score DESC, class_id) AS pos FROM sc),
