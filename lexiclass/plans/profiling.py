@@ -36,7 +36,7 @@ def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_terms(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.class_terms(labelled_documents(spark, folder))
+    return pr.class_terms(materialize(labelled_documents(spark, folder)))
 
 
 def class_collocations(spark: SparkSession, folder: str) -> DataFrame:
