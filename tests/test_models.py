@@ -94,3 +94,38 @@ def test_logistic_regression_gradient_vanishes(spark, fitted):
     grad_b = c * (p - y).sum(axis=0)
     assert np.abs(grad_w).max() < 1e-3 and np.abs(grad_b).max() < 1e-3
     assert not math.isnan(w.sum())
+
+
+def test_logistic_regression_reaches_the_minimiser_on_a_corpus(spark, sf0001):
+    from lexiclass.plans import modeling
+
+    corpus = modeling.model_corpus(spark, sf0001)
+    model = modeling.train(corpus, "logreg", c=10.0)
+    classes = model.classes
+    n_terms = model.features.vocabulary.count()
+    w = np.zeros((len(classes), n_terms))
+    b = np.zeros(len(classes))
+    for r in model.coefficients.collect():
+        k = classes.index(r["label"])
+        if r["term_id"] is None:
+            b[k] = r["coefficient"]
+        else:
+            w[k, r["term_id"]] = r["coefficient"]
+    train = model.features.train_rows.collect()
+    index = {r["doc_id"]: i for i, r in enumerate(train)}
+    x = np.zeros((len(train), n_terms))
+    for r in model.features.weights.collect():
+        if r["doc_id"] in index:
+            x[index[r["doc_id"]], r["term_id"]] = r["weight"]
+    y = np.zeros((len(train), len(classes)))
+    counts = np.array([r["copies"] for r in train], dtype=float)
+    for i, r in enumerate(train):
+        y[i, classes.index(r["label"])] = 1
+    z = x @ w.T + b
+    p = np.exp(z - z.max(axis=1, keepdims=True))
+    p /= p.sum(axis=1, keepdims=True)
+    residual = (p - y) * counts[:, None]
+    grad = np.concatenate([(10.0 * residual.T @ x + w).ravel(), 10.0 * residual.sum(axis=0)])
+    # The objective is 1-strongly convex in the weights, so the gradient norm
+    # bounds their distance to the exact minimiser.
+    assert np.linalg.norm(grad) < 1e-4
