@@ -25,6 +25,29 @@ def _ordered_join(values: Column, field: str, sep: str) -> Column:
     return F.array_join(F.transform(F.array_sort(values), lambda x: x[field]), sep)
 
 
+def document_pieces(lines: DataFrame, id_col: str = "abstract_id", line_col: str = "line_number",
+                    text_col: str = "abstract_text", null_text: str | None = "nan", sep: str = " ",
+                    chunk_bits: int = CHUNK_BITS) -> DataFrame:
+    """First level of assembly: ``doc_id, chunk, piece, n`` with the sentences
+    of each chunk of consecutive line numbers joined in order.
+
+    Joining the pieces of a document in chunk order with ``sep`` gives the
+    document text.
+    """
+    line = F.col(line_col)
+    sentence = F.col(text_col) if null_text is None else F.coalesce(F.col(text_col), F.lit(null_text))
+    rows = lines.where(F.col(id_col).isNotNull())
+    if null_text is None:
+        rows = rows.where(F.col(text_col).isNotNull())
+    chunk = F.when(line.isNull(), F.lit(NULL_LINE_CHUNK)).otherwise(
+        F.shiftright(line.cast("bigint"), chunk_bits))
+    key = F.struct(line.isNull().alias("n"), F.coalesce(line, F.lit(0)).alias("l"), sentence.alias("s"))
+    return (rows.select(F.col(id_col).alias("doc_id"), chunk.alias("chunk"), key.alias("k"))
+            .groupBy("doc_id", "chunk")
+            .agg(_ordered_join(F.collect_list("k"), "s", sep).alias("piece"),
+                 F.count(F.lit(1)).alias("n")))
+
+
 def reconstruct_documents(lines: DataFrame, id_col: str = "abstract_id",
                           line_col: str = "line_number", text_col: str = "abstract_text",
                           null_text: str | None = "nan", sep: str = " ",
@@ -36,18 +59,7 @@ def reconstruct_documents(lines: DataFrame, id_col: str = "abstract_id",
     None). Rows with a null id are dropped. Repeated rows are kept, and text
     is not trimmed. Output: ``doc_id, text, n_lines``.
     """
-    line = F.col(line_col)
-    sentence = F.col(text_col) if null_text is None else F.coalesce(F.col(text_col), F.lit(null_text))
-    rows = lines.where(F.col(id_col).isNotNull())
-    if null_text is None:
-        rows = rows.where(F.col(text_col).isNotNull())
-    chunk = F.when(line.isNull(), F.lit(NULL_LINE_CHUNK)).otherwise(
-        F.shiftright(line.cast("bigint"), chunk_bits))
-    key = F.struct(line.isNull().alias("n"), F.coalesce(line, F.lit(0)).alias("l"), sentence.alias("s"))
-    pieces = (rows.select(F.col(id_col).alias("doc_id"), chunk.alias("chunk"), key.alias("k"))
-              .groupBy("doc_id", "chunk")
-              .agg(_ordered_join(F.collect_list("k"), "s", sep).alias("piece"),
-                   F.count(F.lit(1)).alias("n")))
+    pieces = document_pieces(lines, id_col, line_col, text_col, null_text, sep, chunk_bits)
     return (pieces.groupBy("doc_id")
             .agg(_ordered_join(F.collect_list(F.struct("chunk", "piece")), "piece", sep).alias("text"),
                  F.sum("n").cast("bigint").alias("n_lines")))

@@ -152,3 +152,113 @@ def inflected_keyword_leak(labelled: DataFrame, lexicon: Lexicon = MEDICAL_LEXIC
                .groupBy("doc_id", "label", "word").agg(F.count(F.lit(1)).alias("n")))
     return per_doc.groupBy("label", "word").agg(
         F.count(F.lit(1)).alias("documents"), F.sum("n").cast("bigint").alias("occurrences"))
+
+
+def pieces_supported(lexicon: Lexicon) -> bool:
+    """Whether documents can be labelled chunk by chunk with this lexicon.
+
+    Chunks are joined by one space, so only a term containing exactly one
+    space can span a chunk boundary, and then only with its first word at the
+    end of one chunk and its second at the start of the next. That boundary
+    correction is exact when at most one term has a space, it has only one,
+    and neither of its words is itself a term or the end or start of another
+    term.
+    """
+    terms = lexicon.strip_terms()
+    multi = [t for t in terms if " " in t]
+    if any(t.count(" ") > 1 for t in multi) or len(multi) > 1:
+        return False
+    for t in multi:
+        first, second = t.split(" ")
+        for other in terms:
+            if other == t:
+                continue
+            o = other.lower()
+            if o in (first.lower(), second.lower()) or o.endswith(first.lower()) or o.startswith(second.lower()):
+                return False
+    return True
+
+
+def label_pieces(pieces: DataFrame, lexicon: Lexicon = MEDICAL_LEXICON, sep: str = " ") -> DataFrame:
+    """Label and clean documents from their ordered pieces.
+
+    ``pieces``: ``doc_id, chunk, piece`` (see ``document_pieces``). Keyword
+    counting, stripping and white-space normalisation run per piece, so a
+    document with millions of sentences is processed by many tasks; per
+    document only the piece results are combined: counts are summed, two-word
+    keywords spanning a boundary are added, and such a term is removed from
+    both sides of the boundary when stripping would have removed it from the
+    joined text. The result equals ``label_documents`` on the joined text.
+    Output: ``doc_id, label, reason, text``.
+    """
+    from lexiclass.functions.text import WORD_CHAR_CLASS, java_quote
+
+    pairs = lexicon.keyword_rows()
+    keywords = [kw for _, kw in pairs]
+    multi_kw = [(i, kw.lower()) for i, kw in enumerate(keywords) if " " in kw]
+    multi_strip = [t for t in lexicon.strip_terms() if " " in t]
+    reach = max([len(t) for t in keywords + lexicon.strip_terms()] + [1])
+    counted = with_keyword_counts(pieces, lexicon, "piece")
+    per_piece = counted.select(
+        "doc_id", "chunk", "_counts",
+        clean_text(F.col("piece"), lexicon).alias("clean"),
+        F.substring(F.col("piece"), 1, reach).alias("head"),
+        F.expr(f"right(piece, {reach})").alias("tail"))
+    ordered = F.array_sort(F.collect_list(F.struct("chunk", "_counts", "clean", "head", "tail")))
+    docs = per_piece.groupBy("doc_id").agg(ordered.alias("p"))
+    n = F.size("p")
+    left = F.slice("p", 1, F.greatest(n - 1, F.lit(0)))
+    right = F.slice("p", 2, F.greatest(n - 1, F.lit(0)))
+    width = len(keywords)
+    zero = F.array_repeat(F.lit(0).cast("bigint"), width)
+    summed = F.aggregate("p", zero, lambda acc, x: F.zip_with(acc, x["_counts"], lambda a, b: a + b))
+
+    def crossing_counts(a, b):
+        hits = []
+        for i in range(width):
+            hit = F.lit(0).cast("bigint")
+            for j, kw in multi_kw:
+                if j == i:
+                    first, second = kw.split(" ")
+                    cross = F.lower(a["tail"]).endswith(first) & F.lower(b["head"]).startswith(second)
+                    hit = F.when(cross, F.lit(1).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+            hits.append(hit)
+        return F.array(*hits)
+
+    if multi_kw:
+        crossings = F.zip_with(left, right, crossing_counts)
+        summed = F.aggregate(crossings, summed, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
+
+    def strip_cross(a, b):
+        flag = F.lit(False)
+        for t in multi_strip:
+            first, second = t.split(" ")
+            ends = a["tail"].rlike(f"(?iu)(?<!{WORD_CHAR_CLASS}){java_quote(first)}$")
+            starts = b["head"].rlike(f"(?iu)^{java_quote(second)}(?!{WORD_CHAR_CLASS})")
+            flag = flag | (ends & starts)
+        return flag
+
+    plain = F.array_join(F.filter(F.transform("p", lambda x: x["clean"]), lambda c: F.length(c) > 0), sep)
+    if multi_strip:
+        first, second = multi_strip[0].split(" ")
+        flags = F.zip_with(left, right, strip_cross)
+
+        def cut(x, i):
+            # A term spanning the boundary after piece i takes the separator
+            # with it, so that boundary joins with no separator.
+            after = F.coalesce(F.get(flags, i), F.lit(False))
+            before = F.when(i > 0, F.coalesce(F.get(flags, i - 1), F.lit(False))).otherwise(F.lit(False))
+            t = x["clean"]
+            t = F.when(after, F.left(t, F.length(t) - len(first))).otherwise(t)
+            t = F.when(before, F.substring(t, len(second) + 1, 1 << 30)).otherwise(t)
+            last = i == n - 1
+            return F.concat(t, F.when(after | last, F.lit("")).otherwise(F.lit(sep)))
+
+        joined = F.array_join(F.transform("p", cut), "")
+        crossed = F.exists(flags, lambda f: f)
+        text = F.when(crossed, normalize_whitespace(joined)).otherwise(plain)
+    else:
+        text = plain
+    combined = docs.select("doc_id", summed.alias("_counts"), text.alias("text"))
+    scored = combined.withColumns(class_sums(lexicon)).drop("_counts")
+    return weak_label(scored, lexicon).select("doc_id", "label", "reason", "text")

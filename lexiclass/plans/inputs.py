@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexiclass.functions.lexicon import MEDICAL_LEXICON, Lexicon
-from lexiclass.operators.documents import reconstruct_documents
-from lexiclass.operators.labeling import label_documents
+from lexiclass.operators.documents import document_pieces, reconstruct_documents
+from lexiclass.operators.labeling import label_documents, label_pieces, pieces_supported
 from lexiclass.sources.tables import read_table
 
 
@@ -23,7 +23,14 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def labelled_documents(spark: SparkSession, folder: str,
                        lexicon: Lexicon = MEDICAL_LEXICON) -> DataFrame:
-    """``doc_id, label, reason, text`` with cleaned text."""
+    """``doc_id, label, reason, text`` with cleaned text.
+
+    Labelling runs on the sentence chunks of each document when the lexicon
+    allows it (see ``label_pieces``), so very long documents are labelled by
+    many tasks; otherwise on whole documents.
+    """
+    if pieces_supported(lexicon):
+        return label_pieces(document_pieces(sentence_rows(spark, folder)), lexicon)
     return label_documents(documents(spark, folder), lexicon).select("doc_id", "label", "reason", "text")
 
 
