@@ -111,7 +111,7 @@ def upsert_documents_late_lines(spark: SparkSession, folder: str,
     """Merge sentences loaded after ``cutoff`` into the document table built
     before it; returns the inserted and updated documents."""
     lines = sentence_rows(spark, folder)
-    limit = F.lit(dt.datetime.fromisoformat(cutoff)).cast(lines.schema["loaded_at"].dataType)
+    limit = F.lit(dt.datetime.fromisoformat(cutoff).isoformat(sep=" ")).cast(lines.schema["loaded_at"].dataType)
     out = fresh_folder(spark, "upsert_documents", folder)
     old_docs = docops.reconstruct_documents(lines.where(F.col("loaded_at") < limit))
     old_docs.select("doc_id", "text").write.parquet(f"{out}/documents-v0")
