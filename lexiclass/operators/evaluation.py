@@ -244,3 +244,21 @@ def score_drift(preds: DataFrame, model_col: str = "model", time_col: str = "sco
     return per.join(daily, [model_col, "day"]).select(
         model_col, "day", "prediction", F.col("rows").cast("bigint"),
         (F.col("rows") / F.col("_day_rows")).alias("share"), "mean_top_probability")
+
+
+def keyword_label_agreement(preds: DataFrame, weak: DataFrame, model_col: str = "model") -> DataFrame:
+    """``model, weak_label, n_predictions, n_agree, agreement`` per model and
+    keyword label.
+
+    ``preds``: ``model, doc_id, prediction``; ``weak``: ``doc_id, label`` (the
+    keyword label). The share of a model's predictions that equal the keyword
+    label shows how much of the model is the lexicon read back; a missing
+    prediction counts as disagreeing. Predictions of documents without a
+    keyword label are left out.
+    """
+    joined = preds.select(model_col, "doc_id", "prediction").join(
+        weak.select("doc_id", F.col("label").alias("weak_label")), "doc_id")
+    agree = F.coalesce(F.col("prediction") == F.col("weak_label"), F.lit(False)).cast("bigint")
+    counts = joined.groupBy(model_col, "weak_label").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_predictions"), F.sum(agree).alias("n_agree"))
+    return counts.withColumn("agreement", F.col("n_agree") / F.col("n_predictions"))

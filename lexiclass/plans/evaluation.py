@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from lexiclass.functions.lexicon import MEDICAL_CLASSES
 from lexiclass.operators import evaluation as ev
+from lexiclass.plans import sql_fragments as sqlf
+from lexiclass.plans.inputs import labelled_documents
 from lexiclass.sources.tables import read_table
 
 CLASS_IDS = {c: i for i, c in enumerate(MEDICAL_CLASSES)}
@@ -57,6 +59,12 @@ def evaluate_model(spark: SparkSession, folder: str) -> DataFrame:
     return ev.evaluate_model(predictions(spark, folder), MEDICAL_CLASSES)
 
 
+def keyword_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each scored model predicts the keyword label of a document."""
+    preds = read_table(spark, folder, "model_predictions").dropDuplicates(["pred_id"])
+    return ev.keyword_label_agreement(preds, labelled_documents(spark, folder))
+
+
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     summary = ev.evaluate_model(predictions(spark, folder), MEDICAL_CLASSES)
     return ev.compare_models(summary, read_table(spark, folder, "reported_scores"))
@@ -234,3 +242,12 @@ SELECT model, day, prediction, CAST(rows AS BIGINT) AS rows,
   rows / sum(rows) OVER (PARTITION BY model, day) AS share, mean_top_probability
 FROM g
 """
+
+
+KEYWORD_LABEL_AGREEMENT_SQL = "WITH " + sqlf.labelled_ctes() + """,
+p AS (SELECT DISTINCT pred_id, model, doc_id, prediction FROM model_predictions)
+SELECT p.model, l.label AS weak_label, count(*) AS n_predictions,
+  CAST(sum(CASE WHEN p.prediction = l.label THEN 1 ELSE 0 END) AS BIGINT) AS n_agree,
+  sum(CASE WHEN p.prediction = l.label THEN 1 ELSE 0 END) / count(*) AS agreement
+FROM p JOIN labelled l USING (doc_id)
+GROUP BY ALL"""

@@ -66,3 +66,23 @@ def test_undefined_auc_is_null(spark):
 def test_summary_rounding(preds):
     row = ev.evaluate_model(preds, CLASSES).first()
     assert (row["accuracy"], row["macro_f1"], row["roc_auc"]) == (50.0, 0.3571, 0.8139)
+
+
+def test_keyword_label_agreement(spark):
+    # Odd rows: a missing prediction, a document without a keyword label and a
+    # model that scored only some documents.
+    preds = [("a", 1, "D"), ("a", 2, "T"), ("a", 3, None), ("a", 4, "P"), ("b", 1, "T"), ("b", 2, "T"),
+             ("b", 9, "T")]
+    weak = [(1, "D"), (2, "T"), (3, "T"), (4, "Neutral")]
+    got = ev.keyword_label_agreement(
+        spark.createDataFrame(preds, "model string, doc_id long, prediction string"),
+        spark.createDataFrame(weak, "doc_id long, label string"))
+    weak_of = dict(weak)
+    expected = {}
+    for model, doc, pred in preds:
+        if doc not in weak_of:
+            continue
+        n, k = expected.get((model, weak_of[doc]), (0, 0))
+        expected[(model, weak_of[doc])] = (n + 1, k + int(pred == weak_of[doc]))
+    rows = {(r["model"], r["weak_label"]): (r["n_predictions"], r["n_agree"], r["agreement"]) for r in got.collect()}
+    assert rows == {key: (n, k, k / n) for key, (n, k) in expected.items()}

@@ -21,7 +21,7 @@ def test_job_matches_sql(spark, sf0001, module, job):
 
 
 @pytest.mark.parametrize("job", ["label_documents", "keyword_hit_profile", "class_terms", "roc_curve",
-                                 "train_naive_bayes", "predict_proba"])
+                                 "train_naive_bayes", "predict_proba", "keyword_label_agreement"])
 def test_job_matches_sql_on_odd_rows(spark, job):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     module = next(m for m, j in CASES if j == job)
