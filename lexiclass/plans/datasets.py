@@ -183,6 +183,12 @@ def manifest_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     return mops.manifest_integrity(read_table(spark, folder, "split_manifest"), known)
 
 
+def manifest_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents removed from or added to the corpus since each manifest run."""
+    known = sentence_rows(spark, folder).select(F.col("abstract_id").alias("doc_id"))
+    return mops.manifest_drift(read_table(spark, folder, "split_manifest"), known)
+
+
 def split_text_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return mops.split_text_overlap(prepare_dataset(spark, folder))
 
@@ -196,6 +202,17 @@ def label_encode(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "draw", "split", "label", "label_id")
 
 
+MANIFEST_DRIFT_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT run_id, doc_id FROM split_manifest WHERE doc_id IS NOT NULL),
+c AS (SELECT DISTINCT abstract_id AS doc_id FROM abstract_lines WHERE abstract_id IS NOT NULL),
+n AS (SELECT count(*) AS corpus_docs FROM c)
+SELECT run_id, count(*) AS manifest_docs, any_value(n.corpus_docs) AS corpus_docs,
+  count(c.doc_id) AS kept_docs, count(*) - count(c.doc_id) AS removed_docs,
+  any_value(n.corpus_docs) - count(c.doc_id) AS added_docs
+FROM m LEFT JOIN c USING (doc_id), n
+GROUP BY run_id"""
+
+
 CLASS_QUOTAS_SQL = f"""
 WITH {sqlf.labelled_ctes()},
 stats AS (SELECT label, min(doc_id) AS first_doc_id, count(*) AS class_size FROM labelled GROUP BY label),
