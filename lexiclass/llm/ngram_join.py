@@ -196,3 +196,9 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: Threshold = (4,
         classes = least.join(joined, F.col("set_id") == F.col("node"), "left").select("set_id", F.coalesce("joined_id", "least_id").alias("component_id"))
     return (described.select("doc_id", "n_shingles", "set_id").join(classes.select("set_id", "component_id"), "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def without_near_copies(docs: DataFrame, size: int = 5, threshold: Threshold = (4, 5)) -> DataFrame:
+    """The document with the least id of each group, with all its columns."""
+    found = similar_documents(docs, size, threshold).where("doc_id <> component_id").select(F.col("doc_id").alias("__copy_id"))
+    return docs.join(found.hint("shuffle_hash"), docs["doc_id"] == F.col("__copy_id"), "left_anti")

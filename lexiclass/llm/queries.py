@@ -10,7 +10,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexiclass.llm import decontamination, line_dedup, mixing, ngram_join, pii, secret_scan, token_counts, url_filter
+from lexiclass.llm import (
+    decontamination,
+    embedding_dedup,
+    line_dedup,
+    mixing,
+    ngram_join,
+    pii,
+    secret_scan,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from lexiclass.session import job_folder
 from lexiclass.sources.tables import read_table
 
@@ -69,3 +80,14 @@ def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their runs of four words."""
     return ngram_join.similar_documents(documents(spark, folder), size=4, threshold=(85, 100))
+
+
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a chain over the quality and toxicity labels."""
+    docs = documents(spark, folder)
+    return toxicity.score_toxicity(docs, toxicity.train_chain(docs, read_table(spark, folder, "labels"), ("quality", "toxic")))
+
+
+def near_vector_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with the same label and a cosine of at least 0.93."""
+    return embedding_dedup.near_vectors(read_table(spark, folder, "embeddings"))
