@@ -2,7 +2,8 @@
 
 Two lines are near copies when removing at most one word from each, at the same
 place, leaves the same words: they are equal, or one word was inserted, removed
-or replaced. Every line emits the hashes of what is left after each removal;
+or replaced. The change may not add or remove the end of a phrase, which is a
+word with a closing sign. Every line emits the hashes of what is left after each removal;
 lines that share one are near copies, and of those the earliest is kept.
 
 Most lines have no partner. So a first pass removes whole phrases instead of
@@ -30,7 +31,9 @@ BASE, CHECK_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
 
 def powers(base: int, count: int) -> np.ndarray:
-    return np.concatenate([[1], np.full(count, base, np.uint64)]).astype(np.uint64).cumprod(dtype=np.uint64)
+    factors = np.full(count + 1, base, np.uint64)
+    factors[0] = 1
+    return factors.cumprod()
 
 
 class SequenceHash:
@@ -63,11 +66,13 @@ class Lines:
     phrase_line: np.ndarray
 
 
-def read_lines(own: list[str], min_words: int) -> Lines:
-    text, number, sizes, words = [], [], [], []
+def read_lines(own: list[str], min_words: int, once: bool = False) -> Lines:
+    """Lines of at least ``min_words`` words; with ``once``, each only at its first place in ``own``."""
+    text, number, sizes, words, seen = [], [], [], [], set()
     for at, value in enumerate(own):
         for n, line in enumerate(value.encode("utf-8", "surrogatepass").lower().split(b"\n")):
-            if len(parts := line.split()) >= min_words:
+            if len(parts := line.split()) >= min_words and not (once and line in seen):
+                seen.add(line)
                 text.append(at)
                 number.append(n)
                 sizes.append(len(parts))
@@ -75,10 +80,11 @@ def read_lines(own: list[str], min_words: int) -> Lines:
     sizes = np.array(sizes, np.int64)
     ends = np.cumsum(sizes)
     closes = np.fromiter((w[-1] in PHRASE_ENDS for w in words), bool, len(words))
+    hashes = mixed(word_hashes(words))
     closes[ends - 1] = True
     phrase_ends = np.flatnonzero(closes) + 1
     phrase_starts = np.concatenate([[0], phrase_ends[:-1]]).astype(np.int64)[: len(phrase_ends)]
-    return Lines(np.array(text, np.int64), np.array(number, np.int64), ends - sizes, ends, mixed(word_hashes(words)),
+    return Lines(np.array(text, np.int64), np.array(number, np.int64), ends - sizes, ends, hashes,
                  phrase_starts, phrase_ends, np.searchsorted(ends, phrase_starts, "right"))
 
 
@@ -93,7 +99,7 @@ def surroundings(docs: DataFrame, min_words: int) -> DataFrame:
     """``key, n``: phrase surroundings and whether more than one line has them."""
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in by_size(batches, BATCH_CHARS):
-            lines = read_lines(frame["text"].tolist(), min_words)
+            lines = read_lines(frame["text"].tolist(), min_words, once=True)
             hashes = SequenceHash(lines.words, lines.starts, lines.ends, BASE)
             whole = hashes.without(lines.starts, lines.ends, lines.ends, lines.ends)
             yield pd.DataFrame({"key": phrase_keys(lines, hashes).view(np.int64), "line": whole[lines.phrase_line].view(np.int64)})
@@ -112,16 +118,20 @@ def line_variants(docs: DataFrame, min_words: int, shared: Commonness) -> DataFr
     """
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in by_size(batches, BATCH_CHARS):
+            frame = frame.sort_values("doc_id", kind="stable")
             lines = read_lines(frame["text"].tolist(), min_words)
             first, second = (SequenceHash(lines.words, lines.starts, lines.ends, b) for b in (BASE, CHECK_BASE))
-            hit = np.flatnonzero(shared.tier(phrase_keys(lines, first)) > 0)
+            full = [h.without(lines.starts, lines.ends, lines.ends, lines.ends) for h in (first, second)]
+            # Later copies of a line go in any case, so only its first place looks for near copies.
+            earliest = np.zeros(len(lines.starts), bool)
+            earliest[np.unique(full[0], return_index=True)[1]] = True
+            hit = np.flatnonzero((shared.tier(phrase_keys(lines, first)) > 0) & earliest[lines.phrase_line])
             sizes = lines.phrase_ends[hit] - lines.phrase_starts[hit]
             word = np.repeat(lines.phrase_starts[hit] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             line = np.repeat(lines.phrase_line[hit], sizes)
             start, end = lines.starts[line], lines.ends[line]
             place = mixed((word - start + 1).astype(np.uint64))
             removed = [h.without(start, end, word, word + 1) for h in (first, second)]
-            full = [h.without(lines.starts, lines.ends, lines.ends, lines.ends) for h in (first, second)]
             every = np.arange(len(lines.starts))
             rows = np.concatenate([every, line, line])
             yield pd.DataFrame({

@@ -33,8 +33,8 @@ COMMON = (2, 16, 256)
 PARTS = 16
 # Key bytes kept per n-gram for comparisons; two n-grams of a pair agree by chance once in 10^12 cases.
 KEPT = 5
-# Pairs per prefix entry up to which the remaining ones are listed at once.
-PAIRS_PER_ENTRY = 4
+# Pairs per prefix entry up to which the remaining ones are listed at once; doubled with each round.
+PAIRS_PER_ENTRY = 8
 
 Threshold = tuple[int, int]
 
@@ -149,7 +149,7 @@ def set_links(sets: DataFrame, threshold: Threshold) -> DataFrame:
         entry_count, pair_count = groups.agg(F.sum("size"), F.sum((F.col("size") * F.col("size") - F.col("inner")) / 2)).first()
         if not entry_count:
             break
-        last = pair_count <= PAIRS_PER_ENTRY * entry_count or not progress
+        last = pair_count <= PAIRS_PER_ENTRY * 2 ** turn * entry_count or not progress
         if last:
             live = now.join(groups.select("key"), "key", "left_semi")
             met = live.alias("x").join(live.alias("y"), F.col("x.key") == F.col("y.key"))
