@@ -3,7 +3,7 @@
 Two lines are near copies when removing at most one word from each, at the same
 place, leaves the same words: they are equal, or one word was inserted, removed
 or replaced. The change may not add or remove the end of a phrase, which is a
-word with a closing sign. Every line emits the hashes of what is left after each removal;
+word with a closing sign or one of a fixed part of all words. Every line emits the hashes of what is left after each removal;
 lines that share one are near copies, and of those the earliest is kept.
 
 Most lines have no partner. So a first pass removes whole phrases instead of
@@ -26,6 +26,8 @@ from lexiclass.llm.storage import by_size, stored, texts
 
 BATCH_CHARS = 1_000_000
 PHRASE_ENDS = frozenset(b".,;:!?")
+# One word of so many ends a phrase wherever it occurs, for texts without signs.
+ENDING_WORDS = 32
 # Odd multipliers of two independent sequence hashes.
 BASE, CHECK_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
@@ -81,6 +83,7 @@ def read_lines(own: list[str], min_words: int, once: bool = False) -> Lines:
     ends = np.cumsum(sizes)
     closes = np.fromiter((w[-1] in PHRASE_ENDS for w in words), bool, len(words))
     hashes = mixed(word_hashes(words))
+    closes |= hashes % np.uint64(ENDING_WORDS) == 0
     closes[ends - 1] = True
     phrase_ends = np.flatnonzero(closes) + 1
     phrase_starts = np.concatenate([[0], phrase_ends[:-1]]).astype(np.int64)[: len(phrase_ends)]
@@ -165,12 +168,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
 
 
 def line_report(docs: DataFrame, min_words: int = 10) -> DataFrame:
-    """``doc_id, n_lines, n_removed, removed`` for every document; a null or empty text has one empty line."""
+    """``doc_id, n_removed, removed`` for every document: which lines go, by number from 0."""
     found = repeated_lines(docs, min_words).withColumnRenamed("doc_id", "found_id")
-    own = texts(docs).select("doc_id", (F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"))
     removed = F.coalesce("lines", F.array().cast("array<long>"))
-    return own.join(found, F.col("doc_id") == F.col("found_id"), "left").select(
-        "doc_id", "n_lines", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed"))
+    return docs.select("doc_id").join(found, F.col("doc_id") == F.col("found_id"), "left").select(
+        "doc_id", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed"))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:

@@ -137,10 +137,10 @@ def set_links(sets: DataFrame, threshold: Threshold) -> DataFrame:
                      .select("set_id", "n", "spread", F.col("own.prefix").alias("key"), F.col("own.places").alias("place")), "prefix-entries")
     links, merged, progress, turn = None, None, True, 0
     while True:
-        # Entries whose n-gram still meets more than one component.
         now = entries.withColumn("component", F.col("set_id"))
         if merged is not None:
-            now = entries.join(merged, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id")).drop("node")
+            now = stored(entries.join(merged, F.col("set_id") == F.col("node"), "left")
+                         .withColumn("component", F.coalesce("component", "set_id")).drop("node"), "prefix-entries")
         first = F.min(F.struct(F.xxhash64(F.lit(turn), "set_id").alias("order"), "set_id", "n", "place", "spread", "component"))
         groups = (now.groupBy("key", "component").agg(F.count("*").alias("size"), first.alias("first"))
                   .groupBy("key").agg(F.sum("size").alias("size"), F.sum(F.col("size") * F.col("size")).alias("inner"), F.min("first").alias("first"))
@@ -149,10 +149,12 @@ def set_links(sets: DataFrame, threshold: Threshold) -> DataFrame:
         entry_count, pair_count = groups.agg(F.sum("size"), F.sum((F.col("size") * F.col("size") - F.col("inner")) / 2)).first()
         if not entry_count:
             break
+        # Only n-grams that still meet more than one component matter from here on.
+        now = stored(now.join(groups.select("key"), "key", "left_semi"), "prefix-entries")
+        entries = now.drop("component")
         last = pair_count <= PAIRS_PER_ENTRY * 2 ** turn * entry_count or not progress
         if last:
-            live = now.join(groups.select("key"), "key", "left_semi")
-            met = live.alias("x").join(live.alias("y"), F.col("x.key") == F.col("y.key"))
+            met = now.alias("x").join(now.alias("y"), F.col("x.key") == F.col("y.key"))
         else:
             met = now.alias("x").join(groups.select("key", "first.*").alias("y"), F.col("x.key") == F.col("y.key"))
         apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.set_id") != F.col("y.set_id"))
