@@ -172,22 +172,29 @@ def micro_auc(preds: DataFrame, classes: Sequence[str], model_col: str = "model"
 
 
 def approx_class_auc(preds: DataFrame, classes: Sequence[str], model_col: str = "model",
-                     bins: int = 1 << 16) -> DataFrame:
-    """Class AUC from fixed-width score histograms.
-
-    Scores are binned to ``bins`` buckets and pairs within a bucket count as
-    ties, so the error is at most half the share of positive-negative pairs
-    that share a bucket without sharing a score. The histogram has at most
-    ``bins`` rows per (model, class) whatever the table size, and is built
-    with one partial aggregation and no sort.
+                     bins: int = 256) -> DataFrame:
+    """Class AUC from histograms whose bins hold equal shares of the scores.
+
+    The edges are approximate quantiles of each model's and class's scores, and
+    a score equal to an edge has a bin of its own. Pairs within a bin count as
+    ties, so the error is at most about ``1 / bins``, however closely the
+    scores are packed. The histogram has at most ``2 * bins + 3`` rows per
+    model and class.
     """
     names = F.array(*[F.lit(c) for c in classes])
     pairs = F.arrays_zip(names.alias("cls"), F.slice(F.col("probability"), 1, len(classes)).alias("score"))
-    exploded = preds.select(model_col, "label", F.explode(pairs).alias("p"))
-    binned = F.least(F.greatest(F.floor(F.col("p.score") * bins), F.lit(0)), F.lit(bins - 1)) / F.lit(bins)
-    hist = (exploded.groupBy(model_col, F.col("p.cls").alias("class"), binned.alias("score"))
-            .agg(F.sum(F.when(F.col("label") == F.col("p.cls"), 1).otherwise(0)).cast("bigint").alias("pos"),
-                 F.sum(F.when(F.col("label") != F.col("p.cls"), 1).otherwise(0)).cast("bigint").alias("neg")))
+    scores = (preds.select(model_col, "label", F.explode(pairs).alias("p"))
+              .select(model_col, "label", F.col("p.cls").alias("class"), F.col("p.score").alias("score")))
+    shares = [k / bins for k in range(bins + 1)]
+    edges = scores.groupBy(model_col, "class").agg(
+        F.array_distinct(F.percentile_approx("score", shares, 20 * bins)).alias("edges"))
+    score = F.col("score")
+    place = (F.size(F.filter("edges", lambda e: e < score)) + F.size(F.filter("edges", lambda e: e <= score)))
+    binned = scores.join(edges, [model_col, "class"]).withColumn("score", place / F.lit(2.0 * bins + 2))
+    hit = F.col("label") == F.col("class")
+    hist = (binned.groupBy(model_col, "class", "score")
+            .agg(F.sum(F.when(hit, 1).otherwise(0)).cast("bigint").alias("pos"),
+                 F.sum(F.when(hit, 0).otherwise(1)).cast("bigint").alias("neg")))
     return _auc_from_groups(hist, [model_col, "class"]).select(model_col, "class", "auc")
 
 

@@ -233,7 +233,7 @@ def label_pieces(pieces: DataFrame, lexicon: Lexicon = MEDICAL_LEXICON, sep: str
         flag = F.lit(False)
         for t in multi_strip:
             first, second = t.split(" ")
-            ends = a["tail"].rlike(f"(?iu)(?<!{WORD_CHAR_CLASS}){java_quote(first)}$")
+            ends = a["tail"].rlike(f"(?iu)(?<!{WORD_CHAR_CLASS}){java_quote(first)}\\z")
             starts = b["head"].rlike(f"(?iu)^{java_quote(second)}(?!{WORD_CHAR_CLASS})")
             flag = flag | (ends & starts)
         return flag

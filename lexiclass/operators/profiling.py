@@ -76,20 +76,21 @@ def class_terms(labelled: DataFrame, top: int = 200, stop_words: Sequence[str] =
                          F.col("rank").cast("int"))
 
 
-def _ll(k: Column, n: Column, x: Column) -> Column:
-    floor = F.lit(1e-10)
-    return F.log(F.greatest(x, floor)) * k + F.log(F.greatest(F.lit(1.0) - x, floor)) * (n - k)
-
-
-def collocation_score(c12: Column, c1: Column, c2: Column, n: Column) -> Column:
-    """Dunning's log-likelihood ratio of a word pair; 0 when a word covers
-    the whole class."""
-    c12, c1, c2, n = (c.cast("double") for c in (c12, c1, c2, n))
-    p = c2 / n
-    p1 = c12 / c1
-    p2 = (c2 - c12) / (n - c1)
-    score = _ll(c12, c1, p) + _ll(c2 - c12, n - c1, p) - _ll(c12, c1, p1) - _ll(c2 - c12, n - c1, p2)
-    return F.when((n <= c1) | (n <= c2), F.lit(0.0)).otherwise(F.lit(-2.0) * score)
+def collocation_score(both: Column, first: Column, second: Column, total: Column) -> Column:
+    """Log-likelihood ratio of a word pair over its table of observed and expected counts.
+
+    ``2 * sum(observed * ln(observed / expected))`` over the four cells: with
+    and without the first word, with and without the second. Empty cells add
+    nothing.
+    """
+    both, first, second, total = (c.cast("double") for c in (both, first, second, total))
+    score = F.lit(0.0)
+    for observed, row, column in ((both, first, second), (first - both, first, total - second),
+                                  (second - both, total - first, second),
+                                  (total - first - second + both, total - first, total - second)):
+        expected = row * column / total
+        score = score + F.when((observed > 0) & (expected > 0), observed * F.log(observed / expected)).otherwise(0.0)
+    return 2 * score
 
 
 def class_collocations(labelled: DataFrame, threshold: float = 30.0,

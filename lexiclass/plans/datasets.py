@@ -40,41 +40,30 @@ def prepare_rows(labelled: DataFrame, manifest_path: str, target: int = TARGET,
     unbalanced and no document is in both splits.
 
     An existing manifest at ``manifest_path`` with the same settings decides
-    the split; other settings, or a manifest that does not name every row,
-    raise ``ManifestMismatch``. Without one, the split is computed and the
-    manifest written.
+    the rows and their split: they are read from it and joined to the documents
+    as they are now, so a document that changed its label keeps its place.
+    Other settings, or a manifest with documents that the corpus lacks, raise
+    ``ManifestMismatch``. Without one, the rows are drawn and the manifest is
+    written.
     """
-    spark = labelled.sparkSession
-    existing = msrc.read_manifest(spark, manifest_path)
+    if order not in ("balance_first", "split_first"):
+        raise ValueError(f"unknown order {order!r}")
+    existing = msrc.read_manifest(labelled.sparkSession, manifest_path)
+    if existing is not None:
+        if not msrc.settings_match(existing, seed, target, test_fraction):
+            raise msrc.ManifestMismatch(f"manifest at {manifest_path} was written with other settings")
+        if not existing.join(labelled.select("doc_id"), "doc_id", "left_anti").isEmpty():
+            raise msrc.ManifestMismatch(f"manifest at {manifest_path} does not fit this corpus")
+        return materialize(mops.apply_manifest(labelled, existing).select(*PREPARED_COLUMNS))
     if order == "balance_first":
-        rows = materialize(balanced_rows(labelled, target, seed))
-        if existing is None:
-            rows = sampling.stratified_split(rows, test_fraction, seed)
-    elif order == "split_first":
+        rows = sampling.stratified_split(materialize(balanced_rows(labelled, target, seed)), test_fraction, seed)
+    else:
         docs = labelled.withColumn("draw", F.lit(0).cast("bigint"))
-        if existing is None:
-            docs = sampling.stratified_split(docs, test_fraction, seed, key_cols=("doc_id",))
-        else:
-            assigned = existing.select("doc_id", "split").distinct()
-            docs = docs.join(assigned, "doc_id")
-        docs = materialize(docs)
+        docs = materialize(sampling.stratified_split(docs, test_fraction, seed, key_cols=("doc_id",)))
         train = docs.where(F.col("split") == "train").drop("split", "draw")
         train_target = round((1 - test_fraction) * target)
         balanced_train = balanced_rows(train, train_target, seed).withColumn("split", F.lit("train"))
         rows = docs.where(F.col("split") == "test").unionByName(balanced_train.select(docs.columns))
-        if existing is not None:
-            rows = rows.drop("split")
-    else:
-        raise ValueError(f"unknown order {order!r}")
-    if existing is not None:
-        if not msrc.settings_match(existing, seed, target, test_fraction):
-            raise msrc.ManifestMismatch(f"manifest at {manifest_path} was written with other settings")
-        entries = existing.select("doc_id", "draw", "split").distinct()
-        rows = rows.join(entries, ["doc_id", "draw"], "left")
-        rows = materialize(rows.select(*PREPARED_COLUMNS))
-        if rows.where(F.col("split").isNull()).limit(1).count():
-            raise msrc.ManifestMismatch(f"manifest at {manifest_path} does not cover this corpus")
-        return rows
     rows = materialize(rows.select(*PREPARED_COLUMNS))
     run = run_id or f"seed{seed}-n{target}-f{test_fraction}"
     msrc.write_manifest(msrc.manifest_rows(rows, seed, target, test_fraction, run), manifest_path)
@@ -225,7 +214,8 @@ FROM ordered
 
 SPLIT_MANIFEST_APPLY_SQL = f"""
 WITH {sqlf.labelled_ctes()},
-entries AS (SELECT DISTINCT doc_id, draw, split FROM split_manifest WHERE run_id = 'run-a17c')
+entries AS (SELECT doc_id, draw, min(split) AS split FROM split_manifest WHERE run_id = 'run-a17c'
+            GROUP BY doc_id, draw)
 SELECT e.doc_id, e.draw, e.split, l.label, l.text FROM entries e JOIN labelled l USING (doc_id)
 """
 
@@ -235,7 +225,8 @@ WITH runs AS (
          max(created_at) AS latest
   FROM split_manifest GROUP BY run_id),
 best AS (SELECT run_id FROM runs WHERE ok ORDER BY latest DESC, run_id DESC LIMIT 1)
-SELECT DISTINCT m.run_id, m.doc_id, m.draw, m.split FROM split_manifest m JOIN best USING (run_id)
+SELECT m.run_id, m.doc_id, m.draw, min(m.split) AS split FROM split_manifest m JOIN best USING (run_id)
+GROUP BY m.run_id, m.doc_id, m.draw
 """
 
 MANIFEST_INTEGRITY_REPORT_SQL = """

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -87,7 +88,9 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     The input path is part of the name so that results of different corpora
     never mix.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    # An address with a scheme is the same wherever the job starts.
+    place = source.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", source) else os.path.abspath(source)
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return f"{output_root(spark)}/{job}/{digest}"
 
 

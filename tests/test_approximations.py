@@ -39,3 +39,12 @@ def test_approx_quantiles_rank_error(spark, sf0001):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == row[name]]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_approx_class_auc_of_packed_scores(spark):
+    from lexiclass.operators.evaluation import approx_class_auc
+
+    rows = [("m", "A" if n % 2 else "B", [1e-6 * (1 + n % 2), 0.5]) for n in range(200)]
+    preds = spark.createDataFrame(rows, "model string, label string, probability array<double>")
+    found = {r["class"]: r["auc"] for r in approx_class_auc(preds, ["A", "B"]).collect()}
+    assert found == {"A": 1.0, "B": 0.5}
