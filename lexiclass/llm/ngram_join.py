@@ -125,7 +125,8 @@ def may_link(threshold: Threshold) -> Column:
     # Overlap that the pair needs: over / (over + under) of both sizes.
     needed = over * (F.col("x.n") + F.col("y.n"))
     by_place = F.least("x.place", "y.place") + F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-    by_spread = F.aggregate(F.zip_with("x.spread", "y.spread", lambda a, b: F.least(a, b)), F.lit(0), lambda s, v: s + v)
+    # One plain sum, which Spark compiles; array functions with lambdas are interpreted for every pair.
+    by_spread = sum((F.least(F.col("x.spread")[i], F.col("y.spread")[i]) for i in range(PARTS)), F.lit(0))
     return (under * least >= over * most) & ((over + under) * by_place >= needed) & ((over + under) * by_spread >= needed)
 
 
@@ -137,26 +138,25 @@ def set_links(sets: DataFrame, threshold: Threshold) -> DataFrame:
                      .select("set_id", "n", "spread", F.col("own.prefix").alias("key"), F.col("own.places").alias("place")), "prefix-entries")
     links, merged, progress, turn = None, None, True, 0
     while True:
-        now = entries.withColumn("component", F.col("set_id"))
-        if merged is not None:
+        order = F.xxhash64(F.lit(turn), "set_id")
+        if merged is None:
+            now = entries.withColumn("component", F.col("set_id"))
+            groups = now.groupBy("key").agg(F.count("*").alias("size"), F.count("*").alias("inner"), F.min(order).alias("first"))
+        else:
             now = stored(entries.join(merged, F.col("set_id") == F.col("node"), "left")
                          .withColumn("component", F.coalesce("component", "set_id")).drop("node"), "prefix-entries")
-        first = F.min(F.struct(F.xxhash64(F.lit(turn), "set_id").alias("order"), "set_id", "n", "place", "spread", "component"))
-        groups = (now.groupBy("key", "component").agg(F.count("*").alias("size"), first.alias("first"))
-                  .groupBy("key").agg(F.sum("size").alias("size"), F.sum(F.col("size") * F.col("size")).alias("inner"), F.min("first").alias("first"))
-                  .where("size * size > inner"))
-        groups = stored(groups, "prefix-groups")
+            groups = (now.groupBy("key", "component").agg(F.count("*").alias("size"), F.min(order).alias("first"))
+                      .groupBy("key").agg(F.sum("size").alias("size"), F.sum(F.col("size") * F.col("size")).alias("inner"), F.min("first").alias("first")))
+        groups = stored(groups.where("size * size > inner"), "prefix-groups")
         entry_count, pair_count = groups.agg(F.sum("size"), F.sum((F.col("size") * F.col("size") - F.col("inner")) / 2)).first()
         if not entry_count:
             break
         # Only n-grams that still meet more than one component matter from here on.
-        now = stored(now.join(groups.select("key"), "key", "left_semi"), "prefix-entries")
-        entries = now.drop("component")
+        now = stored(now.join(groups.select("key", "first"), "key"), "prefix-entries")
+        entries = now.drop("component", "first")
         last = pair_count <= PAIRS_PER_ENTRY * 2 ** turn * entry_count or not progress
-        if last:
-            met = now.alias("x").join(now.alias("y"), F.col("x.key") == F.col("y.key"))
-        else:
-            met = now.alias("x").join(groups.select("key", "first.*").alias("y"), F.col("x.key") == F.col("y.key"))
+        others = now if last else now.where(order == F.col("first"))
+        met = now.alias("x").join(others.alias("y"), F.col("x.key") == F.col("y.key"))
         apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.set_id") != F.col("y.set_id"))
         if last:
             apart &= F.col("x.set_id") < F.col("y.set_id")
