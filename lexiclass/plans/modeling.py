@@ -60,8 +60,9 @@ def fit_features(rows: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS
 def model_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled documents with the hash split: ``doc_id, label, text, split``."""
     labelled = materialize(labelled_documents(spark, folder))
-    split = sampling.stratified_split(labelled, TEST_FRACTION, SEED, "split", key_cols=("doc_id",))
-    return materialize(split.select("doc_id", "label", "text", "split"))
+    # Rank ids alone; the text is fetched afterwards.
+    split = sampling.stratified_split(labelled.select("doc_id", "label"), TEST_FRACTION, SEED, "split", key_cols=("doc_id",))
+    return materialize(labelled.join(split.select("doc_id", "split"), "doc_id").select("doc_id", "label", "text", "split"))
 
 
 def classes_of(train_rows: DataFrame) -> list[str]:
