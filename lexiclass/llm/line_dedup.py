@@ -122,26 +122,30 @@ def line_variants(docs: DataFrame, min_words: int, shared: Commonness) -> DataFr
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in by_size(batches, BATCH_CHARS):
             frame = frame.sort_values("doc_id", kind="stable")
-            lines = read_lines(frame["text"].tolist(), min_words)
+            lines = read_lines(frame["text"].tolist(), 1)
             first, second = (SequenceHash(lines.words, lines.starts, lines.ends, b) for b in (BASE, CHECK_BASE))
             full = [h.without(lines.starts, lines.ends, lines.ends, lines.ends) for h in (first, second)]
             # Later copies of a line go in any case, so only its first place looks for near copies.
             earliest = np.zeros(len(lines.starts), bool)
             earliest[np.unique(full[0], return_index=True)[1]] = True
-            hit = np.flatnonzero((shared.tier(phrase_keys(lines, first)) > 0) & earliest[lines.phrase_line])
-            sizes = lines.phrase_ends[hit] - lines.phrase_starts[hit]
-            word = np.repeat(lines.phrase_starts[hit] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            line = np.repeat(lines.phrase_line[hit], sizes)
+            sizes = lines.ends - lines.starts
+            varied = earliest & (sizes >= min_words)
+            hit = np.flatnonzero((shared.tier(phrase_keys(lines, first)) > 0) & varied[lines.phrase_line])
+            counts = lines.phrase_ends[hit] - lines.phrase_starts[hit]
+            word = np.repeat(lines.phrase_starts[hit] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            line = np.repeat(lines.phrase_line[hit], counts)
             start, end = lines.starts[line], lines.ends[line]
             place = mixed((word - start + 1).astype(np.uint64))
             removed = [h.without(start, end, word, word + 1) for h in (first, second)]
             every = np.arange(len(lines.starts))
-            rows = np.concatenate([every, line, line])
+            # What is left must not be shorter than lines with near copies are.
+            shrinks = sizes[line] > min_words
+            rows = np.concatenate([every, line[shrinks], line])
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"].to_numpy()[lines.text[rows]], "line": lines.number[rows],
-                "key": np.concatenate([full[0], removed[0], mixed(removed[0] + place)]).view(np.int64),
-                "check": np.concatenate([full[1], removed[1], removed[1]]).view(np.int64),
-                "whole": np.repeat([True, False, True], [len(every), len(line), len(line)])})
+                "key": np.concatenate([full[0], removed[0][shrinks], mixed(removed[0] + place)]).view(np.int64),
+                "check": np.concatenate([full[1], removed[1][shrinks], removed[1]]).view(np.int64),
+                "whole": np.repeat([True, False, True], [len(every), shrinks.sum(), len(line)])})
 
     return docs.mapInPandas(emit, "doc_id long, line long, key long, check long, whole boolean")
 
@@ -150,8 +154,9 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """``doc_id, lines``: numbers of the lines that are near copies of an earlier one, from 0.
 
     Lines are ordered by document id and place. A line also goes if the earlier
-    one goes itself. Lines under ``min_words`` words, null and empty texts are
-    left alone; documents without such lines have no row. Letter case A to Z
+    one goes itself. Lines under ``min_words`` words go only as exact copies;
+    blank lines, null and empty texts are left alone. Documents that keep all
+    their lines have no row. Letter case A to Z
     and the amount of white space do not matter. Of rows that repeat an id and
     a text none is earlier, so they keep their lines.
     """
