@@ -2,13 +2,12 @@
 
 Two lines are near copies when removing at most one word from each, at the same
 place, leaves the same words: they are equal, or one word was inserted, removed
-or replaced. The change may not add or remove the end of a phrase, which is a
-word with a closing sign or one of a fixed part of all words. Every line emits the hashes of what is left after each removal;
-lines that share one are near copies, and of those the earliest is kept.
+or replaced. Lines emit the hashes of what is left after each removal; lines that
+share one are near copies, and of those the earliest is kept.
 
-Most lines have no partner. So a first pass removes whole phrases instead of
-words, which takes far fewer hashes. Only phrases whose surroundings also occur
-in another line emit the variants of their words.
+Most lines have no partner. One changed word leaves the first or the last half of
+the shorter line as it was, so a first pass looks for lines that share a half.
+Only those emit variants, and only of the words outside the shared half.
 """
 
 from __future__ import annotations
@@ -25,9 +24,6 @@ from lexiclass.llm.keys import Commonness, commonness, mixed, word_hashes
 from lexiclass.llm.storage import by_size, stored, texts
 
 BATCH_CHARS = 1_000_000
-PHRASE_ENDS = frozenset(b".,;:!?")
-# One word of so many ends a phrase wherever it occurs, for texts without signs.
-ENDING_WORDS = 32
 # Odd multipliers of two independent sequence hashes.
 BASE, CHECK_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
@@ -56,60 +52,76 @@ class SequenceHash:
 
 @dataclass
 class Lines:
-    """The lines of some texts that are long enough, as stretches of one array of word hashes."""
+    """The lines of some texts that are not blank, as stretches of one array of word hashes."""
 
     text: np.ndarray
     number: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     words: np.ndarray
-    phrase_starts: np.ndarray
-    phrase_ends: np.ndarray
-    phrase_line: np.ndarray
 
+    @property
+    def sizes(self) -> np.ndarray:
+        return self.ends - self.starts
 
-def read_lines(own: list[str], min_words: int, once: bool = False) -> Lines:
-    """Lines of at least ``min_words`` words; with ``once``, each only at its first place in ``own``."""
-    text, number, sizes, words, seen = [], [], [], [], set()
+    def hashes(self, base: int) -> tuple[SequenceHash, np.ndarray]:
+        """The sequence hash of all lines, and its value for each full line."""
+        hashes = SequenceHash(self.words, self.starts, self.ends, base)
+        return hashes, hashes.without(self.starts, self.ends, self.ends, self.ends)
+
+
+def read_lines(own: list[str]) -> Lines:
+    text, number, sizes, words = [], [], [], []
     for at, value in enumerate(own):
         for n, line in enumerate(value.encode("utf-8", "surrogatepass").lower().split(b"\n")):
-            if len(parts := line.split()) >= min_words and not (once and line in seen):
-                seen.add(line)
+            if parts := line.split():
                 text.append(at)
                 number.append(n)
                 sizes.append(len(parts))
                 words += parts
     sizes = np.array(sizes, np.int64)
     ends = np.cumsum(sizes)
-    closes = np.fromiter((w[-1] in PHRASE_ENDS for w in words), bool, len(words))
-    hashes = mixed(word_hashes(words))
-    closes |= hashes % np.uint64(ENDING_WORDS) == 0
-    closes[ends - 1] = True
-    phrase_ends = np.flatnonzero(closes) + 1
-    phrase_starts = np.concatenate([[0], phrase_ends[:-1]]).astype(np.int64)[: len(phrase_ends)]
-    return Lines(np.array(text, np.int64), np.array(number, np.int64), ends - sizes, ends, hashes,
-                 phrase_starts, phrase_ends, np.searchsorted(ends, phrase_starts, "right"))
+    return Lines(np.array(text, np.int64), np.array(number, np.int64), ends - sizes, ends, mixed(word_hashes(words)))
+
 
+def full_keys(full: np.ndarray) -> np.ndarray:
+    return mixed(full + np.uint64(1))
 
-def phrase_keys(lines: Lines, hashes: SequenceHash) -> np.ndarray:
-    """For each phrase the hash of its line without it, and of where it stood."""
-    start, end = lines.starts[lines.phrase_line], lines.ends[lines.phrase_line]
-    left = hashes.without(start, end, lines.phrase_starts, lines.phrase_ends)
-    return mixed(left + mixed((lines.phrase_starts - start + 1).astype(np.uint64)))
 
+def half_keys(lines: Lines, hashes: SequenceHash, half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each line the keys of its first and of its last ``half`` words."""
+    first = hashes.without(lines.starts, lines.ends, lines.starts + half, lines.ends)
+    last = hashes.without(lines.starts, lines.ends, lines.starts, lines.ends - half)
+    return mixed(first + np.uint64(2)), mixed(last + np.uint64(3))
 
-def surroundings(docs: DataFrame, min_words: int) -> DataFrame:
-    """``key, n``: phrase surroundings and whether more than one line has them."""
+
+def shared_parts(docs: DataFrame, min_words: int) -> DataFrame:
+    """``key, n``: full lines that occur at two places, and halves that two different lines have, with ``n`` 2."""
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in by_size(batches, BATCH_CHARS):
-            lines = read_lines(frame["text"].tolist(), min_words, once=True)
-            hashes = SequenceHash(lines.words, lines.starts, lines.ends, BASE)
-            whole = hashes.without(lines.starts, lines.ends, lines.ends, lines.ends)
-            yield pd.DataFrame({"key": phrase_keys(lines, hashes).view(np.int64), "line": whole[lines.phrase_line].view(np.int64)})
+            lines = read_lines(frame["text"].tolist())
+            hashes, full = lines.hashes(BASE)
+            doc = frame["doc_id"].to_numpy(np.int64).view(np.uint64)[lines.text]
+            place = mixed(mixed(doc) + lines.number.astype(np.uint64))
+            long = lines.sizes >= min_words
+            # A line of even length has a shorter half in common with lines of one word less.
+            even = long & (lines.sizes % 2 == 0)
+            own, less = (half_keys(lines, hashes, half) for half in (lines.sizes // 2, (lines.sizes - 1) // 2))
+            yield pd.DataFrame({
+                "key": np.concatenate([full_keys(full), *[k[long] for k in own], *[k[even] for k in less]]).view(np.int64),
+                "owner": np.concatenate([place, full[long], full[long], full[even], full[even]]).view(np.int64)})
 
-    keys = docs.select("text").mapInPandas(emit, "key long, line long")
-    return keys.groupBy("key").agg(F.min("line").alias("least"), F.max("line").alias("most")).select(
-        "key", F.when(F.col("least") != F.col("most"), 2).otherwise(1).alias("n"))
+    keys = docs.mapInPandas(emit, "key long, owner long")
+    return keys.groupBy("key").agg(F.min("owner").alias("least"), F.max("owner").alias("most")).where("least <> most").select(
+        "key", F.lit(2).alias("n"))
+
+
+def words_outside(lines: Lines, half: np.ndarray, first: np.ndarray, last: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``line, word`` for the words outside the shared half of each wanted line; all words where both are shared."""
+    line = np.flatnonzero(wanted & (first | last))
+    left = np.where(last, lines.starts, lines.starts + half)[line]
+    sizes = np.where(first, lines.ends, lines.ends - half)[line] - left
+    return np.repeat(line, sizes), np.repeat(left - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def line_variants(docs: DataFrame, min_words: int, shared: Commonness) -> DataFrame:
@@ -122,30 +134,32 @@ def line_variants(docs: DataFrame, min_words: int, shared: Commonness) -> DataFr
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in by_size(batches, BATCH_CHARS):
             frame = frame.sort_values("doc_id", kind="stable")
-            lines = read_lines(frame["text"].tolist(), 1)
-            first, second = (SequenceHash(lines.words, lines.starts, lines.ends, b) for b in (BASE, CHECK_BASE))
-            full = [h.without(lines.starts, lines.ends, lines.ends, lines.ends) for h in (first, second)]
+            lines = read_lines(frame["text"].tolist())
+            (one, full), (two, check) = (lines.hashes(b) for b in (BASE, CHECK_BASE))
             # Later copies of a line go in any case, so only its first place looks for near copies.
-            earliest = np.zeros(len(lines.starts), bool)
-            earliest[np.unique(full[0], return_index=True)[1]] = True
-            sizes = lines.ends - lines.starts
-            varied = earliest & (sizes >= min_words)
-            hit = np.flatnonzero((shared.tier(phrase_keys(lines, first)) > 0) & varied[lines.phrase_line])
-            counts = lines.phrase_ends[hit] - lines.phrase_starts[hit]
-            word = np.repeat(lines.phrase_starts[hit] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            line = np.repeat(lines.phrase_line[hit], counts)
-            start, end = lines.starts[line], lines.ends[line]
-            place = mixed((word - start + 1).astype(np.uint64))
-            removed = [h.without(start, end, word, word + 1) for h in (first, second)]
-            every = np.arange(len(lines.starts))
+            earliest = np.zeros(len(full), bool)
+            earliest[np.unique(full, return_index=True)[1]] = True
+
+            def outside(half: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+                first, last = (shared.tier(k) > 0 for k in half_keys(lines, one, half))
+                return words_outside(lines, half, first, last, earliest & (lines.sizes >= least))
+
+            def without(line: np.ndarray, word: np.ndarray) -> list[np.ndarray]:
+                return [h.without(lines.starts[line], lines.ends[line], word, word + 1) for h in (one, two)]
+
+            replaced, at = outside(lines.sizes // 2, min_words)
             # What is left must not be shorter than lines with near copies are.
-            shrinks = sizes[line] > min_words
-            rows = np.concatenate([every, line[shrinks], line])
+            removed, gone = outside((lines.sizes - 1) // 2, min_words + 1)
+            rest, less = without(replaced, at), without(removed, gone)
+            place = mixed((at - lines.starts[replaced] + 1).astype(np.uint64))
+            partnered = (lines.sizes >= min_words) & np.any([shared.tier(k) > 0 for k in half_keys(lines, one, lines.sizes // 2)], axis=0)
+            every = np.flatnonzero(partnered | (shared.tier(full_keys(full)) > 0))
+            rows = np.concatenate([every, removed, replaced])
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"].to_numpy()[lines.text[rows]], "line": lines.number[rows],
-                "key": np.concatenate([full[0], removed[0][shrinks], mixed(removed[0] + place)]).view(np.int64),
-                "check": np.concatenate([full[1], removed[1][shrinks], removed[1]]).view(np.int64),
-                "whole": np.repeat([True, False, True], [len(every), shrinks.sum(), len(line)])})
+                "key": np.concatenate([full[every], less[0], mixed(rest[0] + place)]).view(np.int64),
+                "check": np.concatenate([check[every], less[1], rest[1]]).view(np.int64),
+                "whole": np.repeat([True, False, True], [len(every), len(removed), len(replaced)])})
 
     return docs.mapInPandas(emit, "doc_id long, line long, key long, check long, whole boolean")
 
@@ -161,7 +175,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     a text none is earlier, so they keep their lines.
     """
     docs = texts(docs)
-    shared = commonness(surroundings(docs, min_words), (2,))
+    shared = commonness(shared_parts(docs, min_words), (2,))
     variants = stored(line_variants(docs, min_words, shared), "line-variants")
     place = F.struct("doc_id", "line")
     groups = variants.groupBy("key", "check").agg(
