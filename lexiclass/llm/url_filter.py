@@ -103,8 +103,9 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], terms: tuple[str, ...]
     """``page_id, host, path, rule, verdict, score`` for every page.
 
     ``score`` is the log odds for blocking from naive Bayes; it decides where no
-    rule fits. Both models keep at most ``vocabulary`` words, the most frequent
-    of all addresses. Null, empty and malformed addresses have an empty host
+    rule fits. Names are split by the ``vocabulary`` most frequent words of all
+    addresses. Every word counts for the score: as many of the most frequent are
+    looked up in memory, and the others are joined to the table of counts. Null, empty and malformed addresses have an empty host
     and path and are judged by the class shares. Repeated rows are judged alike.
     """
     host, path = host_and_path(F.col("url"))
@@ -124,7 +125,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], terms: tuple[str, ...]
             yield frame.assign(words=own)
 
     kinds = ", ".join(f"{name} {kind}" for name, kind in pages.dtypes)
-    worded = stored(pages.mapInPandas(segment, f"{kinds}, words array<string>"), "address-words")
+    segmented = pages.mapInPandas(segment, f"{kinds}, words array<string>")
+    worded = stored(segmented.withColumn("row", F.monotonically_increasing_id()), "address-words")
     unwanted = F.arrays_overlap("words", F.array(*[F.lit(f"host:{t}") for t in terms]))
     labelled = worded.select("words", F.when(unwanted, "block").otherwise("allow").alias("label"))
     classes = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
@@ -142,6 +144,18 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], terms: tuple[str, ...]
             scores = [prior + sum(odds.get(w, 0.0) for w in words) for words in frame["words"]]
             yield frame.drop(columns="words").assign(score=scores)
 
-    scored = worded.mapInPandas(score, f"{kinds}, score double")
+    def infrequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            found = [(row, w) for row, words in zip(frame["row"], frame["words"]) for w in words if w not in odds]
+            yield pd.DataFrame(found, columns=["row", "word"])
+
+    scored = worded.mapInPandas(score, f"{kinds}, row long, score double")
+    if size > len(odds):
+        each = F.log((F.col("block") + 1) / (block_total + size)) - F.log((F.col("allow") + 1) / (allow_total + size))
+        # Added in order of size, so that equal addresses get equal sums.
+        total = F.aggregate(F.array_sort(F.collect_list("odds")), F.lit(0.0), lambda most, x: most + x)
+        others = (worded.select("row", "words").mapInPandas(infrequent, "row long, word string")
+                  .join(counts.select("word", each.alias("odds")), "word").groupBy("row").agg(total.alias("others")))
+        scored = scored.join(others, "row", "left").withColumn("score", F.col("score") + F.coalesce("others", F.lit(0.0)))
     judged = F.when(F.col("score") > 0, "block").otherwise("allow")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", judged).alias("verdict"), "score")
