@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lexiclass.llm import (
+    collocations,
     decontamination,
     embedding_dedup,
     line_dedup,
@@ -91,3 +92,8 @@ def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
 def near_vector_report(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with the same label and a cosine of at least 0.93."""
     return embedding_dedup.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def collocation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language among those that occur 100 times."""
+    return collocations.collocations(documents(spark, folder))
