@@ -18,6 +18,7 @@ from lexiclass.llm import (
     mixing,
     ngram_join,
     pii,
+    ranked_search,
     secret_scan,
     token_counts,
     toxicity,
@@ -97,3 +98,8 @@ def near_vector_report(spark: SparkSession, folder: str) -> DataFrame:
 def collocation_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest phrases of every language among those that occur 100 times."""
     return collocations.collocations(documents(spark, folder))
+
+
+def search_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for the text of every benchmark item."""
+    return ranked_search.search(documents(spark, folder), read_table(spark, folder, "benchmark"))
