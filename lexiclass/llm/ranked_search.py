@@ -26,7 +26,7 @@ from lexiclass.llm.storage import stored, texts
 
 ITEMS_AT_ONCE = 1000
 ENTRIES_AT_ONCE = 4_000_000
-LEAF = 256
+LEAF = 512
 SPLIT = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 
 
@@ -57,23 +57,24 @@ class Entries:
 
 @dataclass
 class Node:
-    """Branches below a shared path, or single documents in a leaf."""
+    """Branches below a shared path, or single documents in a leaf.
 
-    m: np.ndarray
+    ``gain`` is the most that ``term`` can add in ``branch`` for each unit of weight.
+    """
+
+    size: int
     branch: np.ndarray
-    tf: np.ndarray
-    places: dict[int, tuple[int, int]]
+    term: np.ndarray
+    gain: np.ndarray
     below: list[Node] = field(default_factory=list)
     ids: np.ndarray | None = None
 
-    def bounds(self, query: list[tuple[int, int]]) -> np.ndarray:
+    def bounds(self, weights: np.ndarray) -> np.ndarray:
         """The most that a document of each branch can score; its score in a leaf."""
-        most = np.zeros(len(self.m), np.int64)
-        for term, weight in query:
-            if place := self.places.get(term):
-                branch = self.branch[slice(*place)]
-                most[branch] += weight * _gain(self.tf[slice(*place)], self.m[branch])
-        return most
+        weight = weights[self.term]
+        used = np.flatnonzero(weight)
+        # Scores stay far below 2^53, so sums of doubles are exact.
+        return np.bincount(self.branch[used], weight[used] * self.gain[used], self.size).astype(np.int64)
 
 
 def _node(entries: Entries, edges: np.ndarray) -> Node:
@@ -81,14 +82,15 @@ def _node(entries: Entries, edges: np.ndarray) -> Node:
     first, last = entries.starts[edges[0]], entries.starts[edges[-1]]
     sizes = entries.starts[edges[1:]] - entries.starts[edges[:-1]]
     branch, term, tf = np.repeat(np.arange(len(sizes)), sizes), entries.term[first:last], entries.tf[first:last]
-    order = np.lexsort((branch, term))
-    branch, term, tf = branch[order], term[order], tf[order]
-    if len(term):
-        heads = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (branch[1:] != branch[:-1])])
-        branch, term, tf = branch[heads], term[heads], np.maximum.reduceat(tf, heads)
-    found, start = np.unique(term, return_index=True)
-    places = dict(zip(found.tolist(), zip(start.tolist(), [*start[1:].tolist(), len(term)], strict=True), strict=True))
-    return Node(np.minimum.reduceat(entries.m, edges[:-1]), branch, tf, places)
+    m = np.minimum.reduceat(entries.m, edges[:-1]) if edges[-1] == len(entries.m) else \
+        np.minimum.reduceat(entries.m, edges)[:-1]
+    if len(sizes) < edges[-1] - edges[0]:
+        key = (branch << 32) + term
+        order = np.argsort(key)
+        key, tf = key[order], tf[order]
+        heads = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        branch, term, tf = key[heads] >> 32, key[heads] & 0xFFFFFFFF, np.maximum.reduceat(tf, heads)
+    return Node(len(sizes), branch, term, _gain(tf, m[branch]))
 
 
 def build_tree(entries: Entries, low: int, high: int) -> Node:
@@ -112,8 +114,8 @@ def build_tree(entries: Entries, low: int, high: int) -> Node:
     return node
 
 
-def search_tree(root: Node, query: list[tuple[int, int]], k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best documents, equal scores by id; ``query`` has terms with weights."""
+def search_tree(root: Node, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the ``k`` best documents, equal scores by id; ``weights`` holds 0 for terms not asked for."""
     best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
     waiting = [(0, root)]
     while waiting:
@@ -121,7 +123,7 @@ def search_tree(root: Node, query: list[tuple[int, int]], k: int) -> tuple[np.nd
         least = int(best[-1]) if len(best) == k else 1
         if node is not root and most < least:
             continue
-        bounds = node.bounds(query)
+        bounds = node.bounds(weights)
         good = np.flatnonzero(bounds >= least)
         if node.ids is None:
             waiting += [(int(bounds[i]), node.below[i]) for i in good[np.argsort(bounds[good], kind="stable")]]
@@ -147,15 +149,16 @@ def _entries(rows: list[tuple[int, int, np.ndarray, np.ndarray]], k: int) -> Ent
 def _search_block(docs: DataFrame, items: list[Counter], k: int) -> DataFrame:
     """``item, doc_id, score`` with the best documents of each task for each of the ``items``."""
     vocabulary = {term: i for i, term in enumerate(sorted(set().union(*items)))}
+    numbers = {term: i + 1 for term, i in vocabulary.items()}
 
     def restrict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths, found, counts = [], [], []
             for text in batch["text"].to_pylist():
                 words = terms(text)
-                term, tf = np.unique(np.array([vocabulary[w] for w in words if w in vocabulary], np.int64), return_counts=True)
+                term, tf = np.unique(np.array([*filter(None, map(numbers.get, words))], np.int64), return_counts=True)
                 lengths.append(len(words))
-                found.append(term)
+                found.append(term - 1)
                 counts.append(tf)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(lengths, pa.int64()), pa.array(found, pa.list_(pa.int64())),
                                               pa.array(counts, pa.list_(pa.int64()))], ["doc_id", "n", "terms", "tf"])
@@ -168,13 +171,17 @@ def _search_block(docs: DataFrame, items: list[Counter], k: int) -> DataFrame:
     place = np.empty(len(df), np.int64)
     place[np.argsort(-df, kind="stable")] = np.arange(len(df))
     weight = [math.floor(1000 * math.log((2 * with_terms + 2) / (2 * n + 1))) for n in df.tolist()]
-    queries = [[(int(place[i]), times * weight[i]) for term, times in item.items() if df[i := vocabulary[term]]] for item in items]
+    queries = [{int(place[vocabulary[term]]): times * weight[vocabulary[term]] for term, times in item.items()} for item in items]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def results(rows: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
             entries = _entries(rows, k)
             root = build_tree(entries, 0, len(entries.ids))
-            found = [search_tree(root, query, k) for query in queries]
+            found = []
+            for query in queries:
+                weights = np.zeros(len(place))
+                weights[list(query)] = list(query.values())
+                found.append(search_tree(root, weights, k))
             item = np.repeat(np.arange(len(found)), [len(ids) for ids, _ in found])
             return pa.RecordBatch.from_arrays([pa.array(item), pa.array(np.concatenate([ids for ids, _ in found])),
                                                pa.array(np.concatenate([scores for _, scores in found]))], ["item", "doc_id", "score"])
