@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexiclass.llm import (
     collocations,
@@ -20,6 +21,7 @@ from lexiclass.llm import (
     pii,
     ranked_search,
     secret_scan,
+    substring_dedup,
     token_counts,
     toxicity,
     url_filter,
@@ -103,3 +105,9 @@ def collocation_report(spark: SparkSession, folder: str) -> DataFrame:
 def search_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best documents for the text of every benchmark item."""
     return ranked_search.search(documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of 50 words that an earlier one has too, and what stays."""
+    return (substring_dedup.without_repeated_passages(documents(spark, folder))
+            .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
