@@ -25,7 +25,7 @@ from lexiclass.llm.key_set import KeySet, key_set
 from lexiclass.llm.keys import mixed, word_hashes
 from lexiclass.llm.storage import stored, texts
 
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 3_000_000
 PHRASE = 8
 SAMPLE = 12  # one phrase in twelve, chosen by its hash, is counted
 BASE = 0x9E3779B97F4A7C15
@@ -52,7 +52,7 @@ class Words:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    """Words of the texts, about eight million characters at a time."""
+    """Words of the texts, about three million characters at a time."""
     def join() -> Words:
         sizes = np.array([len(hashes) for hashes in found])
         ends = np.cumsum(sizes)
@@ -214,4 +214,18 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     must be unique; columns other than ``doc_id`` and ``text`` do not matter.
     """
     found = stored(repeated_passages(docs, length), "passages")
-    return texts(docs).join(found, "doc_id", "left").mapInArrow(_cut, "doc_id long, text string, n_words long, n_removed long")
+    key = F.xxhash64("doc_id").alias("key")
+    affected = key_set(found.select(key))
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _cut(batch.filter(pa.array(~affected.holds(batch["key"].to_numpy().view(np.uint64)))) for batch in batches)
+
+    def these(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(affected.holds(batch["key"].to_numpy().view(np.uint64)))).select(["doc_id", "text"])
+
+    # Only texts that lose words meet their passages in a join; the others stay where they are.
+    source, result = texts(docs).select("*", key), "doc_id long, text string, n_words long, n_removed long"
+    empty = F.lit(None).cast("array<long>")
+    return (source.select("*", empty.alias("first"), empty.alias("last")).mapInArrow(others, result)
+            .unionByName(source.mapInArrow(these, "doc_id long, text string").join(found, "doc_id", "left").mapInArrow(_cut, result)))
