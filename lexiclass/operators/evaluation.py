@@ -14,10 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexiclass.operators.ranking import next_in_order, running_totals
-
-# Buckets per unit of score for the bucketed running sums of curve metrics.
-SCORE_BUCKETS = 4096
+from lexiclass.operators.ranking import global_positions, in_value_buckets, next_in_order, running_totals
 
 
 def clean_predictions(preds: DataFrame, key: str = "pred_id") -> DataFrame:
@@ -102,10 +99,9 @@ def score_groups(preds: DataFrame, classes: Sequence[str], model_col: str = "mod
                  F.sum(F.when(F.col("label") != F.col("p.cls"), 1).otherwise(0)).cast("bigint").alias("neg")))
 
 
-def _desc_bucket(score: Column) -> Column:
-    """Bucket key that increases as the score decreases (scores in [0, 1])."""
-    clipped = F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))
-    return (F.lit(SCORE_BUCKETS) - F.floor(clipped * SCORE_BUCKETS)).cast("int")
+def _falling(groups: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Add running totals of ``values`` from the highest score down."""
+    return running_totals(groups, keys, F.col("bucket"), [F.col("score").desc()], values, small_groups=False)
 
 
 def roc_curve(preds: DataFrame, classes: Sequence[str], model_col: str = "model") -> DataFrame:
@@ -116,34 +112,31 @@ def roc_curve(preds: DataFrame, classes: Sequence[str], model_col: str = "model"
     which means both second differences vanish there. The origin is point
     0 with a null threshold.
     """
-    groups = score_groups(preds, classes, model_col)
     keys = [model_col, "class"]
-    order = [F.col("score").desc()]
-    cum = running_totals(groups, keys, _desc_bucket(F.col("score")), order, ["pos", "neg"])
-    nxt = next_in_order(cum, keys, _desc_bucket(F.col("score")), order, ["pos", "neg"])
+    groups = in_value_buckets(score_groups(preds, classes, model_col), keys, "score")
+    cum = _falling(groups, keys, ["pos", "neg"])
+    nxt = next_in_order(cum, keys, F.col("bucket"), [F.col("score").desc()], ["pos", "neg"], small_groups=False)
     totals = groups.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     first = (F.col("cum_pos") == F.col("pos")) & (F.col("cum_neg") == F.col("neg"))
     last = F.col("next_pos").isNull()
     same_as_next = (F.col("next_pos") == F.col("pos")) & (F.col("next_neg") == F.col("neg"))
     kept = nxt.where(first | last | ~same_as_next).withColumn("keep", F.lit(1))
-    numbered = running_totals(kept, keys, _desc_bucket(F.col("score")), order, ["keep"])
-    points = numbered.select(*keys, F.col("cum_keep").cast("int").alias("point"),
-                             F.col("score").alias("threshold"), "cum_neg", "cum_pos")
+    points = _falling(kept, keys, ["keep"]).select(
+        *keys, F.col("cum_keep").cast("int").alias("point"), F.col("score").alias("threshold"), "cum_neg", "cum_pos")
     origin = totals.select(*keys, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
                            F.lit(0).cast("bigint").alias("cum_neg"), F.lit(0).cast("bigint").alias("cum_pos"))
-    allp = points.unionByName(origin).join(F.broadcast(totals), keys)
-    return allp.select(*keys, "point", "threshold",
-                       F.try_divide(F.col("cum_neg").cast("double"), F.col("N").cast("double")).alias("fpr"),
-                       F.try_divide(F.col("cum_pos").cast("double"), F.col("P").cast("double")).alias("tpr"))
+    return points.unionByName(origin).join(totals, keys).select(
+        *keys, "point", "threshold",
+        F.try_divide(F.col("cum_neg").cast("double"), F.col("N").cast("double")).alias("fpr"),
+        F.try_divide(F.col("cum_pos").cast("double"), F.col("P").cast("double")).alias("tpr"))
 
 
 def _auc_from_groups(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mann-Whitney area from score groups: ties count one half."""
-    order = [F.col("score").desc()]
-    cum = running_totals(groups, list(keys), _desc_bucket(F.col("score")), order, ["neg"])
+    groups = in_value_buckets(groups, keys, "score")
     # Negatives scoring strictly below this score: N - cum_neg (cum_neg counts >= score).
     totals = groups.groupBy(*keys).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
-    joined = cum.join(F.broadcast(totals), list(keys))
+    joined = _falling(groups, keys, ["neg"]).join(totals, list(keys))
     credit = F.col("pos").cast("double") * ((F.col("negatives") - F.col("cum_neg")).cast("double")
                                             + F.col("neg").cast("double") / 2)
     area = joined.groupBy(*keys, "positives", "negatives").agg(F.sum(credit).alias("_credit"))
@@ -198,6 +191,97 @@ def approx_class_auc(preds: DataFrame, classes: Sequence[str], model_col: str =
     return _auc_from_groups(hist, [model_col, "class"]).select(model_col, "class", "auc")
 
 
+def review_thresholds(preds: DataFrame, classes: Sequence[str], percent: int = 95, model_col: str = "model") -> DataFrame:
+    """The highest score per model and class above which ``percent`` of the true cases lie.
+
+    Whoever reads only the rows at or above ``threshold`` finds ``found`` of the
+    ``positives`` among ``reviewed`` rows and saves ``saved_share`` of the reading.
+    Rows with equal scores fall on the same side, and counts are compared as whole
+    numbers. A class without positives has no threshold.
+    """
+    keys = [model_col, "class"]
+    groups = in_value_buckets(score_groups(preds, classes, model_col), keys, "score")
+    totals = groups.groupBy(*keys).agg(F.sum("pos").alias("positives"), F.sum(F.col("pos") + F.col("neg")).alias("rows"))
+    enough = (F.col("positives") > 0) & (100 * F.col("cum_pos") >= percent * F.col("positives"))
+    cuts = (_falling(groups, keys, ["pos", "neg"]).join(totals, keys).where(enough)
+            .groupBy(*keys).agg(F.max(F.struct("score", (F.col("cum_pos") + F.col("cum_neg")).alias("reviewed"),
+                                               F.col("cum_pos").alias("found"))).alias("cut")))
+    return totals.join(cuts, keys, "left").select(
+        *keys, "positives", F.col("cut.score").alias("threshold"), "cut.reviewed", "cut.found",
+        (F.col("cut.found") / F.col("cut.reviewed")).alias("precision"),
+        ((F.col("rows") - F.col("cut.reviewed")) / F.col("rows")).alias("saved_share"))
+
+
+def review_queues(preds: DataFrame, thresholds: DataFrame, documents: DataFrame, classes: Sequence[str],
+                  queued: Sequence[str], model_col: str = "model") -> DataFrame:
+    """Predictions at or above the threshold of their model and class, most likely first.
+
+    ``position`` counts from 1 without gaps within each model and class of
+    ``queued``, ties by ``pred_id``. Positions come from one distributed sort, so a
+    long queue is spread over many tasks, and texts join only afterwards. A
+    prediction without probabilities is never queued; one without label is.
+    """
+    keys = [model_col, "class"]
+    wanted = F.array(*[F.struct(F.lit(c).alias("class"), F.try_element_at("probability", F.lit(i + 1)).alias("score"))
+                       for i, c in enumerate(classes) if c in queued])
+    rows = (preds.select(model_col, "pred_id", "doc_id", F.inline(wanted))
+            .join(thresholds.select(*keys, "threshold"), keys).where(F.col("score") >= F.col("threshold")))
+    placed = global_positions(rows, [*[F.col(k) for k in keys], F.col("score").desc(), F.col("pred_id")])
+    before = placed.groupBy(*keys).agg((F.min("position") - 1).alias("before"))
+    return (placed.join(before, keys).withColumn("position", F.col("position") - F.col("before"))
+            .join(documents.select("doc_id", "text"), "doc_id", "left")
+            .select(*keys, "position", "pred_id", "doc_id", "score", "text"))
+
+
+def paired_comparison(preds: DataFrame, model_col: str = "model") -> DataFrame:
+    """McNemar's test for every pair of models that predicted common documents.
+
+    Of several predictions of a document by one model the latest counts, ties by
+    larger ``pred_id``. Each document is reduced to which models were right about it;
+    equal outcomes are counted before the pairs of models are formed, so their number
+    depends on the models and not on the documents.
+    """
+    latest = preds.groupBy(model_col, "doc_id").agg(
+        F.max_by(F.col("prediction") == F.col("label"), F.struct("scored_at", "pred_id")).alias("right"))
+    outcomes = (latest.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(F.col(model_col).alias("model"), "right"))).alias("o"))
+                .groupBy("o").agg(F.count(F.lit(1)).alias("n")))
+    pairs = (outcomes.select("n", "o", F.posexplode("o").alias("i", "a"))
+             .select("n", "a", F.explode(F.expr("slice(o, i + 2, size(o))")).alias("b")))
+
+    def count(a: bool, b: bool) -> Column:
+        return F.sum(F.when((F.col("a.right") == a) & (F.col("b.right") == b), F.col("n")).otherwise(0))
+
+    counts = pairs.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
+        F.sum("n").alias("documents"), count(True, True).alias("both_right"), count(True, False).alias("only_a_right"),
+        count(False, True).alias("only_b_right"), count(False, False).alias("both_wrong"))
+    apart = F.col("only_a_right") - F.col("only_b_right")
+    statistic = F.try_divide((apart * apart).cast("double"), (F.col("only_a_right") + F.col("only_b_right")).cast("double"))
+    return counts.withColumn("statistic", statistic).withColumn("differs", F.coalesce(statistic > 3.841, F.lit(False)))
+
+
+def errors_by_classes_hit(preds: DataFrame, scores: DataFrame, score_cols: Sequence[str], model_col: str = "model") -> DataFrame:
+    """Error rate per model and number of classes whose keywords occur in the document."""
+    hit = sum((F.when(F.col(c) > 0, 1).otherwise(0) for c in score_cols), F.lit(0))
+    joined = preds.join(scores.select("doc_id", hit.cast("int").alias("classes_hit")), "doc_id")
+    return (joined.groupBy(model_col, "classes_hit")
+            .agg(F.count(F.lit(1)).alias("predictions"), F.count_if(F.col("prediction") != F.col("label")).alias("errors"))
+            .withColumn("error_rate", F.col("errors") / F.col("predictions")))
+
+
+def corrected_labels(weak: DataFrame, preds: DataFrame, model_col: str = "model") -> DataFrame:
+    """Replace fallback labels where at least two models predict and all predictions agree.
+
+    ``weak``: ``doc_id, label, reason``. Labels with a clear winner stay, and so do
+    those of documents that a model predicted twice with different classes.
+    """
+    voted = preds.groupBy("doc_id").agg(F.count_distinct(model_col).alias("models"), F.min("prediction").alias("low"),
+                                        F.max("prediction").alias("high"))
+    agreed = F.col("reason").isin("tie", "no_match") & (F.col("models") >= 2) & (F.col("low") == F.col("high"))
+    return weak.join(voted, "doc_id", "left").select(
+        "doc_id", F.col("label").alias("old_label"), "reason", F.coalesce("models", F.lit(0)).cast("bigint").alias("models"),
+        F.when(agreed, F.col("low")).otherwise(F.col("label")).alias("label"))
+
+
 def evaluate_model(preds: DataFrame, classes: Sequence[str], model_col: str = "model") -> DataFrame:
     """Summary row per model: accuracy in percent (2 places, half to even),
     macro F1, precision, recall and AUC (4 places)."""

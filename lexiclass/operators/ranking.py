@@ -130,3 +130,23 @@ def next_in_order(df: DataFrame, group_cols: Sequence[str], bucket: Column, orde
     # non-null.
     return joined.drop("_bucket", "_pos", *[f"_lead_{v}" for v in value_cols],
                        *[f"_nb_{v}" for v in value_cols])
+
+
+def in_value_buckets(df: DataFrame, group_cols: Sequence[str], value_col: str, buckets: int = 256,
+                     bucket_col: str = "bucket") -> DataFrame:
+    """Add ``bucket_col``, which rises as ``value_col`` falls within each group.
+
+    The edges are approximate quantiles of each group's rows, so buckets hold
+    about equally many rows however closely the values are packed. Rows with
+    equal values share a bucket; callers with many of those group them first.
+    The result is checkpointed, because approximate quantiles may differ between
+    two runs of the same plan.
+    """
+    from lexiclass.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    shares = [k / buckets for k in range(1, buckets)]
+    edges = df.groupBy(*group_cols).agg(F.array_distinct(F.percentile_approx(value_col, shares, 20 * buckets)).alias("_edges"))
+    value = F.col(value_col)
+    bucket = F.size(F.filter("_edges", lambda edge: edge > value))
+    return df.join(edges, list(group_cols)).withColumn(bucket_col, bucket).drop("_edges").checkpoint(eager=True)

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from lexiclass.functions.lexicon import MEDICAL_CLASSES
 from lexiclass.operators import evaluation as ev
+from lexiclass.operators import labeling
 from lexiclass.plans import sql_fragments as sqlf
-from lexiclass.plans.inputs import labelled_documents
+from lexiclass.plans.inputs import documents, labelled_documents
+from lexiclass.session import fresh_folder, job_folder
+from lexiclass.sources import metrics_json
 from lexiclass.sources.tables import read_table
 
 CLASS_IDS = {c: i for i, c in enumerate(MEDICAL_CLASSES)}
@@ -92,6 +95,54 @@ def score_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return ev.score_drift(preds.where(F.col("probability").isNotNull()))
 
 
+def _scored(spark: SparkSession, folder: str) -> DataFrame:
+    """Each prediction once, those without a label included."""
+    return read_table(spark, folder, "model_predictions").dropDuplicates(["pred_id"])
+
+
+def review_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Where to stop reading a ranked list so that 95% of the true cases are found."""
+    return ev.review_thresholds(predictions(spark, folder), MEDICAL_CLASSES)
+
+
+def build_review_queues(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the queues of abstracts that experts check for the two rare classes."""
+    queues = ev.review_queues(_scored(spark, folder), review_thresholds(spark, folder), documents(spark, folder),
+                              MEDICAL_CLASSES, ("Diagnosis", "Prevention"))
+    out = fresh_folder(spark, "review_queues", folder)
+    queues.write.partitionBy("model", "class").parquet(out)
+    return spark.read.schema(queues.schema).parquet(out).select(*queues.columns)
+
+
+def paired_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether two models differ in accuracy on the documents that both predicted."""
+    return ev.paired_comparison(_scored(spark, folder).where(F.col("label").isNotNull()))
+
+
+def errors_on_mixed_abstracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether abstracts with keywords of several classes are misclassified more often."""
+    scores = labeling.keyword_scores(documents(spark, folder))
+    return ev.errors_by_classes_hit(_scored(spark, folder).where(F.col("label").isNotNull()), scores,
+                                    [labeling.score_column(c) for c in MEDICAL_CLASSES])
+
+
+def correct_fallback_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the label table for retraining, with fallback labels replaced where all models agree."""
+    corrected = ev.corrected_labels(labelled_documents(spark, folder), read_table(spark, folder, "model_predictions"))
+    out = fresh_folder(spark, "corrected_labels", folder)
+    corrected.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def publish_metrics_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the scores of all models to the corpus's metrics file and read them back."""
+    preds = predictions(spark, folder)
+    scores = ev.averaged_metrics(preds, MEDICAL_CLASSES).join(ev.macro_auc(preds, MEDICAL_CLASSES), "model")
+    path = f"{job_folder(spark, 'metrics', folder)}/metrics.json"
+    metrics_json.write_metrics(scores, path)
+    return metrics_json.read_metrics(spark, path)
+
+
 _CLEAN = """clean AS (
   SELECT DISTINCT * FROM model_predictions WHERE label IS NOT NULL AND probability IS NOT NULL),
 cls(class, i) AS (VALUES ('Diagnosis', 1), ('Prevention', 2), ('Treatment', 3))"""

@@ -52,7 +52,7 @@ def _train_and_evaluate(spark: SparkSession, folder: str, kind: str) -> DataFram
     preds = spark.read.parquet(f"{out}/predictions")
     tagged = preds.withColumn("model", F.lit(kind))
     metrics = ev.averaged_metrics(tagged, model.classes).join(ev.macro_auc(tagged, model.classes), "model")
-    metrics_json.write_metrics(metrics, f"{out}/metrics")
+    metrics_json.write_metrics(metrics, f"{out}/metrics.json")
     result = per_class_results(corpus, preds, model.classes)
     cols = ["label", "train_rows", "test_rows"] + [PREDICTED_COLUMNS[c] for c in model.classes
                                                    if c in PREDICTED_COLUMNS] + ["auc"]
@@ -72,9 +72,8 @@ def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
     model = modeling.train(modeling.model_corpus(spark, folder), "naive_bayes")
     out = fresh_folder(spark, "model_save_load", folder)
     modeling.save_model(model, out)
-    vocabulary, coefficients, _ = model_store.read_model(spark, out)
-    return coefficients.join(vocabulary.select("term_id", "idf"), "term_id", "left").select(
-        "label", "term_id", "term", "idf", "coefficient")
+    saved = model_store.coefficients(*model_store.read_model(spark, out))
+    return saved.select("label", "term_id", "term", "idf", "coefficient")
 
 
 def top_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,15 +154,14 @@ def run_experiment(spark: SparkSession, folder: str, order: str = "split_first")
             coef = mo.train_naive_bayes(fitted.weights, fitted.train_rows, fitted.vocabulary, classes)
         else:
             coef = mo.train_logistic_regression(fitted.weights, fitted.train_rows, fitted.vocabulary, classes)
-        coef.write.parquet(f"{out}/{kind}/coefficients")
-        coef = spark.read.parquet(f"{out}/{kind}/coefficients")
+        model_store.write_model(kind, fitted.vocabulary, coef, classes, f"{out}/{kind}")
+        coef = model_store.coefficients(*model_store.read_model(spark, f"{out}/{kind}"))
         scored = mo.predict(mo.class_scores(fitted.weights, coef, classes, test, ("doc_id",)), classes)
         scored.withColumn("model", F.lit(kind)).write.parquet(f"{out}/{kind}/predictions")
         frames.append(spark.read.parquet(f"{out}/{kind}/predictions"))
-    fitted.vocabulary.write.parquet(f"{out}/vocabulary")
     preds = frames[0].unionByName(frames[1])
     metrics = ev.averaged_metrics(preds, classes).join(ev.macro_auc(preds, classes), "model")
-    metrics_json.write_metrics(metrics, f"{out}/metrics")
+    metrics_json.write_metrics(metrics, f"{out}/metrics.json")
     ev.roc_curve(preds, classes).write.parquet(f"{out}/roc")
     ev.confusion_matrix(preds, classes).write.parquet(f"{out}/confusion")
     summary = ev.evaluate_model(preds, classes)

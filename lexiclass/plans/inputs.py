@@ -21,17 +21,22 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return reconstruct_documents(sentence_rows(spark, folder))
 
 
-def labelled_documents(spark: SparkSession, folder: str,
-                       lexicon: Lexicon = MEDICAL_LEXICON) -> DataFrame:
-    """``doc_id, label, reason, text`` with cleaned text.
+def labelled_lines(lines: DataFrame, lexicon: Lexicon = MEDICAL_LEXICON) -> DataFrame:
+    """``doc_id, label, reason, text`` of the documents that sentence rows form, with cleaned text.
 
     Labelling runs on the sentence chunks of each document when the lexicon
     allows it (see ``label_pieces``), so very long documents are labelled by
     many tasks; otherwise on whole documents.
     """
     if pieces_supported(lexicon):
-        return label_pieces(document_pieces(sentence_rows(spark, folder)), lexicon)
-    return label_documents(documents(spark, folder), lexicon).select("doc_id", "label", "reason", "text")
+        return label_pieces(document_pieces(lines), lexicon)
+    return label_documents(reconstruct_documents(lines), lexicon).select("doc_id", "label", "reason", "text")
+
+
+def labelled_documents(spark: SparkSession, folder: str,
+                       lexicon: Lexicon = MEDICAL_LEXICON) -> DataFrame:
+    """``labelled_lines`` of the sentence table in ``folder``."""
+    return labelled_lines(sentence_rows(spark, folder), lexicon)
 
 
 def materialize(df: DataFrame) -> DataFrame:

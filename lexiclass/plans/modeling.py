@@ -19,10 +19,13 @@ from lexiclass.functions.lexicon import ENGLISH_STOP_WORDS
 from lexiclass.operators import features as fe
 from lexiclass.operators import models as mo
 from lexiclass.operators import sampling
+from lexiclass.operators.saved_models import top_terms
 from lexiclass.plans import sql_fragments as sqlf
 from lexiclass.plans.datasets import SEED, TEST_FRACTION, prepare_dataset
-from lexiclass.plans.inputs import labelled_documents, materialize
+from lexiclass.plans.inputs import labelled_documents, labelled_lines, materialize
 from lexiclass.session import fresh_folder
+from lexiclass.sources import model_store
+from lexiclass.sources.sentence_files import read_sentence_files
 
 NB_ALPHA = 0.05
 LOGREG_C = 10.0
@@ -59,7 +62,12 @@ def fit_features(rows: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS
 
 def model_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled documents with the hash split: ``doc_id, label, text, split``."""
-    labelled = materialize(labelled_documents(spark, folder))
+    return split_corpus(labelled_documents(spark, folder))
+
+
+def split_corpus(labelled: DataFrame) -> DataFrame:
+    """Add the hash split to labelled documents: ``doc_id, label, text, split``."""
+    labelled = materialize(labelled)
     # Rank ids alone; the text is fetched afterwards.
     split = sampling.stratified_split(labelled.select("doc_id", "label"), TEST_FRACTION, SEED, "split", key_cols=("doc_id",))
     return materialize(labelled.join(split.select("doc_id", "split"), "doc_id").select("doc_id", "label", "text", "split"))
@@ -107,9 +115,9 @@ class TrainedModel:
 
 def train(corpus: DataFrame, kind: str = "naive_bayes", alpha: float = NB_ALPHA, c: float = LOGREG_C,
           stop_words: Sequence[str] = ENGLISH_STOP_WORDS, min_df: int = fe.MIN_DF,
-          max_features: int = fe.MAX_FEATURES) -> TrainedModel:
-    """Fit features on the train rows of ``corpus`` and one classifier."""
-    fitted = fit_features(corpus, stop_words, min_df, max_features)
+          max_features: int = fe.MAX_FEATURES, features: FittedFeatures | None = None) -> TrainedModel:
+    """Fit one classifier on the train rows of ``corpus``, on given features or on newly fitted ones."""
+    fitted = features or fit_features(corpus, stop_words, min_df, max_features)
     classes = classes_of(fitted.train_rows)
     if kind == "naive_bayes":
         coef = mo.train_naive_bayes(fitted.weights, fitted.train_rows, fitted.vocabulary, classes, alpha)
@@ -127,18 +135,19 @@ def predictions(model: TrainedModel, corpus: DataFrame, split: str = "test") ->
     return mo.predict(scored, model.classes)
 
 
+def _trained(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Train a model, save it and return the coefficients as saved."""
+    out = fresh_folder(spark, f"train_{kind}", folder)
+    save_model(train(model_corpus(spark, folder), kind), out)
+    return model_store.coefficients(*model_store.read_model(spark, out)).select("label", "term_id", "term", "coefficient")
+
+
 def train_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
-    model = train(model_corpus(spark, folder), "naive_bayes")
-    out = fresh_folder(spark, "train_naive_bayes", folder)
-    save_model(model, out)
-    return spark.read.parquet(f"{out}/coefficients")
+    return _trained(spark, folder, "naive_bayes")
 
 
 def train_logreg(spark: SparkSession, folder: str) -> DataFrame:
-    model = train(model_corpus(spark, folder), "logreg")
-    out = fresh_folder(spark, "train_logreg", folder)
-    save_model(model, out)
-    return spark.read.parquet(f"{out}/coefficients")
+    return _trained(spark, folder, "logreg")
 
 
 def predict_class(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,10 +161,25 @@ def predict_proba(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_model(model: TrainedModel, path: str) -> None:
-    """Write the model as tables: vocabulary with IDF, coefficients, classes."""
-    from lexiclass.sources.model_store import write_model
+    """Write the vocabulary with IDF and the coefficients as tables."""
+    model_store.write_model(model.name, model.features.vocabulary, model.coefficients, model.classes, path)
 
-    write_model(model.features.vocabulary, model.coefficients, model.classes, path)
+
+def explain_models(spark: SparkSession, folder: str, stop_words: Sequence[str] = ENGLISH_STOP_WORDS, k: int = 15) -> DataFrame:
+    """The strongest terms per class of both models, trained on the sentence files in ``folder``.
+
+    Reads ``train.csv``, ``dev.csv`` and ``test.csv``, trains both models on the same
+    features, saves them and ranks the terms of the saved models. Returns ``model,
+    label, rank, term, coefficient``; the intercepts are left out.
+    """
+    corpus = split_corpus(labelled_lines(read_sentence_files(spark, folder)))
+    features = fit_features(corpus, stop_words)
+    out = fresh_folder(spark, "explain_models", folder)
+    kinds = ("naive_bayes", "logreg")
+    for kind in kinds:
+        save_model(train(corpus, kind, features=features), f"{out}/{kind}")
+    top = top_terms(*model_store.read_model(spark, *[f"{out}/{kind}" for kind in kinds]), k)
+    return top.select(F.col("model_id").alias("model"), F.col("class_name").alias("label"), "rank", "term", "coefficient")
 
 
 TOKENIZE_SQL = f"""
