@@ -7,8 +7,10 @@ predictions, metrics (JSON), ROC points and confusion counts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiclass.functions.lexicon import ENGLISH_STOP_WORDS
@@ -16,9 +18,10 @@ from lexiclass.operators import evaluation as ev
 from lexiclass.operators import features as fe
 from lexiclass.operators import models as mo
 from lexiclass.operators import saved_models as sm
-from lexiclass.operators import sampling
+from lexiclass.operators.grouped_models import naive_bayes_predictions
 from lexiclass.plans import datasets, modeling
 from lexiclass.plans import sql_fragments as sqlf
+from lexiclass.plans.comparisons import fold_rows
 from lexiclass.plans.inputs import labelled_documents, materialize
 from lexiclass.session import fresh_folder
 from lexiclass.sources import metrics_json, model_store
@@ -92,52 +95,66 @@ def score_with_saved_model(spark: SparkSession, folder: str,
     return spark.read.parquet(out)
 
 
-def cross_validate(corpus: DataFrame, kind: str, grid: Sequence[float], folds: int = 5, seed: int = 42,
+def _logistic_predictions(tf: DataFrame, rows: DataFrame, classes: Sequence[str], values: Sequence[float],
+                          folds: int) -> DataFrame:
+    """Predictions of every fold by logistic regressions with each ``C``.
+
+    Features are fitted and vectors built once per fold; the models of a fold are
+    then fitted side by side on the same rows.
+    """
+    spark = tf.sparkSession
+    predicted = None
+    for fold in range(folds):
+        part = rows.where(F.col("fold") == fold)
+        train = part.where(F.col("split") == "train").select("doc_id", "label", "copies")
+        vocabulary = materialize(fe.fit_idf(fe.fit_vocabulary(tf, train.select("doc_id", "copies")), train.count()))
+        weights = materialize(fe.tfidf(tf, vocabulary))
+        vectors = materialize(mo.logistic_rows(weights, train, vocabulary.count(), classes))
+        held = part.where(F.col("split") == "test").select("fold", "doc_id", "label")
+
+        def run(c: float, vectors=vectors, vocabulary=vocabulary, weights=weights, held=held) -> DataFrame:
+            # Scores for choosing C settle long before the last digits of the coefficients.
+            coefficients = mo.fit_logistic(vectors, vocabulary, classes, c, max_iter=200, tol=1e-6)
+            return mo.predict(mo.class_scores(weights, coefficients, classes, held), classes).withColumn("value", F.lit(float(c)))
+
+        with ThreadPool(len(values)) as pool:
+            for found in pool.map(inheritable_thread_target(spark)(run), values):
+                found = found.select("fold", "value", "label", "prediction")
+                predicted = found if predicted is None else predicted.unionByName(found)
+    return predicted
+
+
+def cross_validate(corpus: DataFrame, alphas: Sequence[float], cs: Sequence[float], folds: int = 5,
                    stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> DataFrame:
-    """Mean and spread of held-out macro-F1 per parameter value.
+    """Mean and spread of held-out macro-F1 for every ``alpha`` of naive Bayes and ``C`` of logistic regression.
 
-    Training documents are assigned to ``folds`` stratified folds by a
-    seeded hash rank within each class. For every fold the vocabulary and
-    IDF are refitted on the other folds, once; every parameter value is then
-    fitted on those features and all values are scored in one aggregation.
-    Naive Bayes (``alpha``) and logistic regression (``C``) are supported.
+    Training documents are dealt to ``folds`` stratified folds by a seeded hash rank
+    within each class; vocabulary and IDF are refitted on the other folds. ``best``
+    marks the highest mean of each model, ties to the smaller value.
     """
-    spark = corpus.sparkSession
     train = corpus.where(F.col("split") == "train")
-    ranked = sampling.rank_in_class(train, seed, "fold", ["doc_id"], "label", "_r")
-    assigned = materialize(ranked.withColumn("fold", F.pmod(F.col("_r") - 1, F.lit(folds)).cast("int")).drop("_r"))
-    rows = []
-    for f in range(folds):
-        fold_rows = assigned.withColumn("split", F.when(F.col("fold") == f, "test").otherwise("train"))
-        fitted = modeling.fit_features(fold_rows, stop_words)
-        classes = modeling.classes_of(fitted.train_rows)
-        held = fold_rows.where(F.col("split") == "test").select("doc_id", "label")
-        preds = None
-        for value in grid:
-            if kind == "naive_bayes":
-                coef = mo.train_naive_bayes(fitted.weights, fitted.train_rows, fitted.vocabulary, classes, value)
-            else:
-                coef = mo.train_logistic_regression(fitted.weights, fitted.train_rows, fitted.vocabulary,
-                                                    classes, value)
-            scored = mo.predict(mo.class_scores(fitted.weights, coef, classes, held), classes)
-            tagged = scored.withColumn("model", F.lit(str(float(value))))
-            preds = tagged if preds is None else preds.unionByName(tagged)
-        for r in ev.averaged_metrics(preds, classes).collect():
-            rows.append((kind, float(r["model"]), f, float(r["macro_f1"])))
-    scores = spark.createDataFrame(rows, "model string, value double, fold int, macro_f1 double")
-    summary = scores.groupBy("model", "value").agg(
+    classes = modeling.classes_of(train)
+    tf = materialize(fe.term_frequencies(train, stop_words))
+    rows = materialize(fold_rows(train, folds, "fold"))
+    bayes = naive_bayes_predictions(tf, rows, classes, "fold", alphas)
+    columns = ["fold", "value", "label", "prediction"]
+    preds = bayes.withColumnRenamed("alpha", "value").select(F.lit("naive_bayes").alias("model"), F.lit("alpha").alias("param"), *columns)
+    if cs:
+        logistic = _logistic_predictions(tf, rows, classes, cs, folds)
+        preds = preds.unionByName(logistic.select(F.lit("logreg").alias("model"), F.lit("C").alias("param"), *columns))
+    runs = preds.withColumn("run", F.struct("model", "param", "value", "fold"))
+    scores = ev.averaged_metrics(materialize(runs), classes, "run").select("run.*", "macro_f1")
+    summary = scores.groupBy("model", "param", "value").agg(
         F.avg("macro_f1").alias("mean_macro_f1"), F.stddev_samp("macro_f1").alias("std_macro_f1"),
         F.count(F.lit(1)).cast("int").alias("folds"))
-    best = summary.orderBy(F.col("mean_macro_f1").desc(), F.col("value")).first()["value"]
-    return summary.withColumn("param", F.lit("alpha" if kind == "naive_bayes" else "C")).withColumn(
-        "best", F.col("value") == F.lit(best)).select("model", "param", "value", "mean_macro_f1",
-                                                      "std_macro_f1", "folds", "best")
+    order = Window.partitionBy("model").orderBy(F.col("mean_macro_f1").desc(), "value")
+    return summary.withColumn("best", F.row_number().over(order) == 1)
 
 
-def grid_search_cv(spark: SparkSession, folder: str,
-                   alphas: Sequence[float] = (0.01, 0.05, 0.1, 0.5, 1.0)) -> DataFrame:
-    """Choose naive Bayes smoothing by 5-fold stratified cross-validation."""
-    return cross_validate(modeling.model_corpus(spark, folder), "naive_bayes", alphas)
+def grid_search_cv(spark: SparkSession, folder: str, alphas: Sequence[float] = (0.01, 0.05, 0.1, 0.5, 1.0),
+                   cs: Sequence[float] = (0.1, 1.0, 10.0)) -> DataFrame:
+    """Choose the smoothing of naive Bayes and the ``C`` of logistic regression by 5-fold cross-validation."""
+    return cross_validate(modeling.model_corpus(spark, folder), alphas, cs)
 
 
 def run_experiment(spark: SparkSession, folder: str, order: str = "split_first") -> DataFrame:
