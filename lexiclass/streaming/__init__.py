@@ -1,9 +1,6 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
-Each job reads a file stream, and a ``foreachBatch`` step appends the batch to
-a write-once store and writes new versions of the keys it changed. Every batch
-writes into its own attempt folder and never touches earlier output; readers
-take exactly one committed attempt per batch and the latest version per key.
-With the stream's checkpoint this makes a restart resume exactly once: a
-replayed batch either finds its committed attempt or writes a new one.
+Each job reads a file stream, and a ``foreachBatch`` step appends the batch to a
+table and writes new versions of the keys it changed. A replayed batch overwrites
+what it wrote before; with the stream's checkpoint, a restart counts every row once.
 """

@@ -1,9 +1,9 @@
 """Streaming monitor of fine-tuning logs.
 
 Log entries arrive as a file stream, possibly out of order and repeated. Each
-micro-batch appends only entries whose ``entry_id`` is new, then recomputes
-the status of the runs it touched from their stored entries and writes it as
-a new version; the monitor table is the latest version per run.
+micro-batch is appended to a table, then the status of the runs it touched is
+recomputed from all their entries, each ``entry_id`` once, and written as a new
+version; the monitor table is the latest version per run.
 """
 
 from __future__ import annotations
@@ -30,17 +30,17 @@ def _paths(state: str) -> dict[str, str]:
 def process_batch(batch: DataFrame, batch_id: int, state: str, log_schema: T.StructType) -> None:
     spark = batch.sparkSession
     p = _paths(state)
-    seen = store.read_batches(spark, p["entries"], log_schema, upto=batch_id - 1).select("entry_id")
-    fresh = batch.dropDuplicates(["entry_id"]).join(seen, "entry_id", "left_anti")
-    store.write_batch(fresh, p["entries"], batch_id)
-    entries = store.read_batches(spark, p["entries"], log_schema, upto=batch_id).drop("batch_id")
     touched = batch.select("run_id").distinct()
-    status = run_status(entries.join(touched, "run_id", "left_semi"))
-    store.write_batch(status.select(*STATUS_SCHEMA.fieldNames()), p["status"], batch_id)
+    store.write_batch(batch, p["entries"], batch_id, "run_id")
+    buckets = [r[0] for r in touched.select(store.bucket_of("run_id")).distinct().collect()]
+    entries = store.read_batches(spark, p["entries"], log_schema, batch_id, buckets).drop("batch_id", "bucket")
+    # Entries with equal ids are copies, whichever batch brought them.
+    status = run_status(entries.join(touched, "run_id", "left_semi").dropDuplicates(["entry_id"]))
+    store.write_batch(status.select(*STATUS_SCHEMA.fieldNames()), p["status"], batch_id, "run_id")
 
 
 def run_training_monitor(spark: SparkSession, source: str, state: str, log_schema: T.StructType,
-                         files_per_batch: int = 1) -> None:
+                         files_per_batch: int = 1000) -> None:
     """Consume every log file now in ``source`` and stop; resumable."""
     p = _paths(state)
     stream = spark.readStream.schema(log_schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)

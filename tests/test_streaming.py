@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from lexiclass.operators.documents import reconstruct_documents
 from lexiclass.operators.labeling import label_documents, label_noise_audit
 from lexiclass.streaming import documents as sdocs
+from lexiclass.streaming import training as strain
 
 SCHEMA = T.StructType([T.StructField("abstract_id", T.LongType()), T.StructField("line_number", T.IntegerType()),
                        T.StructField("abstract_text", T.StringType()), T.StructField("loaded_at", T.TimestampType())])
@@ -44,3 +45,27 @@ def test_stream_in_two_parts_equals_batch(spark):
     counts = sorted(tuple(r) for r in sdocs.current_label_counts(spark, state).collect())
     expected = sorted(tuple(r) for r in label_noise_audit(batch).select("label", "reason", "documents").collect())
     assert counts == expected
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    """A batch that failed after some of its writes runs again, as after the loss of the stream's checkpoint entry."""
+    lines = spark.createDataFrame(_rows(), SCHEMA)
+    for batch_id, rows in ((0, lines.where("abstract_id < 20")), (1, lines), (1, lines.where("abstract_id >= 20")), (2, lines.limit(0))):
+        sdocs.process_batch(rows, batch_id, str(tmp_path), SCHEMA)
+    counts = sorted(tuple(r) for r in sdocs.current_label_counts(spark, str(tmp_path)).collect())
+    batch = label_documents(reconstruct_documents(lines))
+    assert counts == sorted(tuple(r) for r in label_noise_audit(batch).select("label", "reason", "documents").collect())
+
+
+def test_training_monitor(spark, tmp_path):
+    """Entries made up for the test: one arrives twice, and a late one holds the best loss."""
+    schema = ("entry_id long, run_id string, step long, epoch double, logged_at timestamp_ntz, loss double, eval_loss double, "
+              "learning_rate double, grad_norm double")
+    at = dt.datetime(2026, 1, 1)
+    rows = [(1, "a", 10, 1.0, at, None, 0.5, None, None), (2, "a", 20, 2.0, at + dt.timedelta(1), None, 0.7, None, None),
+            (3, "b", 5, 1.0, at, 1.5, None, 0.1, 0.1), (4, "a", 15, 1.5, at, None, 0.4, None, None)]
+    for batch_id, part in enumerate((rows[:2], [rows[0], *rows[2:]], [])):
+        batch = spark.createDataFrame(part, schema)
+        strain.process_batch(batch, batch_id, str(tmp_path), batch.schema)
+    got = {r.run_id: (r.last_step, r.entries, r.best_eval_loss, r.best_step) for r in strain.current_status(spark, str(tmp_path)).collect()}
+    assert got == {"a": (20, 3, 0.4, 15), "b": (5, 1, None, None)}
