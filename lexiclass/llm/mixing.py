@@ -20,6 +20,7 @@ from lexiclass.llm.storage import stored
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents of a source are ordered by a 64-bit hash; its top 12 bits name the slice.
 SLICE_SHIFT = 52
+PLAN = "_mixing_plan"
 
 
 def word_count(text: Column) -> Column:
@@ -87,16 +88,21 @@ def mixing_plan(sizes: DataFrame, weights: tuple[float, ...], max_epochs: int) -
             .select("source", "source_size", "target", "whole", "slice", "last_place"))
 
 
-def with_repeats(docs: DataFrame, plan: DataFrame, place: Column) -> DataFrame:
-    """Add ``source_size, target, repeats`` to rows with a ``source`` column."""
-    plan = plan.select(F.col("source").alias("plan_source"), F.col("source_size").alias("plan_size"),
-                       F.col("target").alias("plan_target"), "whole", F.col("slice").alias("plan_slice"), "last_place")
-    place_slice = F.shiftright(place, SLICE_SHIFT)
-    sampled = (place_slice < F.col("plan_slice")) | ((place_slice == F.col("plan_slice")) & (place <= F.col("last_place")))
-    repeats = (F.col("whole") + F.coalesce(sampled, F.lit(False)).cast("int")).cast("long")
-    own = [docs[c] for c in docs.columns if c not in ("source_size", "target", "repeats")]
-    return docs.join(plan, docs["source"].eqNullSafe(F.col("plan_source"))).select(
-        *own, F.col("plan_size").alias("source_size"), F.col("plan_target").alias("target"), repeats.alias("repeats"))
+def with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add the plan of each document's source as one column, so that no other column can clash.
+
+    The plan is stored first: Spark then knows how small it is and sends it to the
+    documents instead of shuffling their texts.
+    """
+    plan = stored(plan, "mixing-plan").select(F.struct("*").alias(PLAN))
+    return docs.join(plan, docs["source"].eqNullSafe(F.col(f"{PLAN}.source")))
+
+
+def repeats(place: Column) -> Column:
+    """How often a document at this place of its source's order is to be read."""
+    slice_, end = F.shiftright(place, SLICE_SHIFT), F.col(f"{PLAN}.slice")
+    sampled = (slice_ < end) | ((slice_ == end) & (place <= F.col(f"{PLAN}.last_place")))
+    return (F.col(f"{PLAN}.whole") + F.coalesce(sampled, F.lit(False)).cast("int")).cast("long")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int = 3,
@@ -105,19 +111,22 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epo
 
     Null and empty texts have size 0 and follow their source. Null is a source
     of its own. Rows that repeat a ``doc_id`` are taken or left together. An
-    empty table gives an empty result.
+    empty table gives an empty result. Other columns do not matter.
     """
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                                draw(F.col("doc_id"), seed).alias("place")), "document-sizes")
-    mixed = with_repeats(sizes, mixing_plan(sizes, weights, max_epochs), sizes["place"])
-    return mixed.select("doc_id", "source", "size", "source_size", "target", "repeats",
+    mixed = with_plan(sizes, mixing_plan(sizes, weights, max_epochs)).withColumn("repeats", repeats(F.col("place")))
+    return mixed.select("doc_id", "source", "size", f"{PLAN}.source_size", f"{PLAN}.target", "repeats",
                         (F.col("size") * F.col("repeats")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int = 3,
                     seed: int = 17) -> DataFrame:
-    """The documents that the mix takes, with their columns and ``repeats``, how often each is to be read."""
+    """The documents that the mix takes, with ``repeats``, how often each is to be read.
+
+    All their columns stay as they are; only one named ``repeats`` is replaced.
+    """
     sizes = stored(docs.select("source", word_count(F.col("text")).alias("size"),
                                draw(F.col("doc_id"), seed).alias("place")), "document-sizes")
-    mixed = with_repeats(docs, mixing_plan(sizes, weights, max_epochs), draw(docs["doc_id"], seed))
-    return mixed.where("repeats > 0").drop("source_size", "target")
+    mixed = with_plan(docs, mixing_plan(sizes, weights, max_epochs))
+    return mixed.withColumn("repeats", repeats(draw(F.col("doc_id"), seed))).where("repeats > 0").drop(PLAN)
