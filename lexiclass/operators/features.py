@@ -58,11 +58,18 @@ def unigrams_and_bigrams(tokens: Column) -> Column:
 
 
 def term_frequencies(docs: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS,
-                     text_col: str = "text", id_cols: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """``id_cols..., term, tf`` for every term present in a document."""
+                     text_col: str = "text", id_cols: Sequence[str] = ("doc_id",),
+                     known: DataFrame | None = None) -> DataFrame:
+    """``id_cols..., term, tf`` for every term present in a document.
+
+    With ``known``, a vocabulary of bounded size, all other terms are left out
+    before anything is counted or shuffled.
+    """
     ids = list(id_cols)
     toks = remove_stop_words(tokenize(docs.select(*ids, text_col), text_col), stop_words)
     terms = toks.select(*ids, F.explode(unigrams_and_bigrams(F.col("tokens"))).alias("term"))
+    if known is not None:
+        terms = terms.join(F.broadcast(known.select("term").distinct()), "term", "left_semi")
     return terms.groupBy(*ids, "term").agg(F.count(F.lit(1)).cast("bigint").alias("tf"))
 
 

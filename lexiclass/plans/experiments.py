@@ -87,9 +87,9 @@ def score_with_saved_model(spark: SparkSession, folder: str,
                            stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> DataFrame:
     """Score every labelled document with each saved model and write the result."""
     labelled = materialize(labelled_documents(spark, folder))
-    tf = fe.term_frequencies(labelled, stop_words)
-    scored = sm.score_documents(labelled.select("doc_id"), tf, read_table(spark, folder, "model_terms"),
-                                read_table(spark, folder, "model_weights"))
+    terms = read_table(spark, folder, "model_terms")
+    tf = fe.term_frequencies(labelled, stop_words, known=terms)
+    scored = sm.score_documents(labelled.select("doc_id"), tf, terms, read_table(spark, folder, "model_weights"))
     out = fresh_folder(spark, "score_with_saved_model", folder)
     scored.write.parquet(out)
     return spark.read.parquet(out)

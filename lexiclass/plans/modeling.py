@@ -46,16 +46,17 @@ def fit_features(rows: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS
     """Fit vocabulary and IDF on the train rows of ``rows`` and weight every
     document. ``rows``: ``doc_id, label, text, split`` (copies allowed).
 
-    Texts are tokenised once per document, not once per copy.
+    Texts are tokenised once per document, not once per copy. Most terms never
+    enter the vocabulary, so documents are counted for it first and then again for
+    its terms only, instead of storing every term of every document.
     """
     docs = rows.select("doc_id", "text").dropDuplicates(["doc_id"])
-    tf = materialize(fe.term_frequencies(docs, stop_words))
     train_rows = (rows.where(F.col("split") == "train")
                   .groupBy("doc_id", "label").agg(F.count(F.lit(1)).alias("copies")))
     n_train = int(train_rows.agg(F.sum("copies")).first()[0] or 0)
-    vocab = fe.fit_idf(fe.fit_vocabulary(tf, train_rows.select("doc_id", "copies"), min_df, max_features),
-                       n_train)
-    vocab = materialize(vocab)
+    every = fe.term_frequencies(docs, stop_words)
+    vocab = materialize(fe.fit_idf(fe.fit_vocabulary(every, train_rows.select("doc_id", "copies"), min_df, max_features), n_train))
+    tf = materialize(fe.term_frequencies(docs, stop_words, known=vocab))
     weights = fe.tfidf(tf, vocab)
     return FittedFeatures(vocab, weights, train_rows, n_train)
 

@@ -129,3 +129,10 @@ def test_logistic_regression_reaches_the_minimiser_on_a_corpus(spark, sf0001):
     # The objective is 1-strongly convex in the weights, so the gradient norm
     # bounds their distance to the exact minimiser.
     assert np.linalg.norm(grad) < 1e-4
+
+
+def test_known_terms_are_counted_as_before(spark, fitted):
+    rows, tf, _, vocab, _ = fitted
+    known = fe.term_frequencies(rows.select("doc_id", "text"), STOP, known=vocab)
+    expected = tf.join(vocab.select("term"), "term").select(*tf.columns)
+    assert sorted(known.collect()) == sorted(expected.collect())
