@@ -1,4 +1,4 @@
-"""Hashes of word sequences, and bounded tables of how common they are."""
+"""Hashes of word sequences, and tables of how common they are."""
 
 from __future__ import annotations
 
@@ -8,10 +8,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexiclass.llm.key_set import KeySet, key_set
+from lexiclass.llm.storage import stored
+
 # Odd multipliers, one per place in a short sequence.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                    0xFF51AFD7ED558CCD, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
-BITS = 24
+# The second place of a key in a table starts at this bit.
+SECOND = 31
 
 
 def mixed(keys: np.ndarray) -> np.ndarray:
@@ -43,31 +47,21 @@ def shingles(text: str, size: int) -> np.ndarray:
 
 @dataclass
 class Commonness:
-    """For each limit, a bit table of the keys that occur at least that often.
+    """For each limit, the keys that occur at least that often.
 
-    The tables have a fixed size. Two keys may share a bit, which makes one look
-    more common than it is, everywhere alike.
+    A few other keys look more common than they are, in every document alike.
     """
 
-    tables: list[np.ndarray]
+    tables: list[KeySet]
 
     def tier(self, keys: np.ndarray) -> np.ndarray:
         """0 for keys below the first limit, and one more for each limit that is reached."""
-        place = keys & np.uint64((1 << BITS) - 1)
-        word, bit = (place >> np.uint64(6)).astype(np.int64), place & np.uint64(63)
-        return sum(((table[word] >> bit) & np.uint64(1)).astype(np.int8) for table in self.tables)
+        return sum((table.holds(keys) & table.holds(keys >> np.uint64(SECOND))).astype(np.int8) for table in self.tables)
 
 
 def commonness(counts: DataFrame, limits: tuple[int, ...]) -> Commonness:
-    """Bit tables from ``key, n`` rows."""
-    place = F.col("key").bitwiseAND((1 << BITS) - 1)
-    reached = F.array(*[F.when(F.col("n") >= limit, F.lit(i)) for i, limit in enumerate(limits)])
-    rows = (counts.where(F.col("n") >= limits[0])
-            .select(F.explode(F.array_compact(reached)).alias("tier"), F.shiftright(place, 6).alias("word"),
-                    F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit"))
-            .groupBy("tier", "word").agg(F.bit_or("bit").alias("bits")).toArrow())
-    tables = [np.zeros(1 << (BITS - 6), np.uint64) for _ in limits]
-    tier, word, bits = (rows[name].to_numpy() for name in ("tier", "word", "bits"))
-    for i, table in enumerate(tables):
-        table[word[tier == i]] = bits[tier == i].astype(np.int64).view(np.uint64)
-    return Commonness(tables)
+    """The keys of ``key, n`` rows by how often they occur; tables grow with the number of keys in them."""
+    common = stored(counts.where(F.col("n") >= limits[0]), "common-keys")
+    # Two places per key, from different bits of it: a key passes by chance once in 250 cases.
+    places = F.explode(F.array("key", F.shiftrightunsigned("key", SECOND))).alias("key")
+    return Commonness([key_set(common.where(F.col("n") >= limit).select(places)) for limit in limits])
