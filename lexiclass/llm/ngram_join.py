@@ -31,8 +31,9 @@ from lexiclass.llm.storage import by_size, stored, texts
 
 BATCH_CHARS = 4_000_000
 COMMON = (2, 16, 256)
-# Pairs per prefix entry up to which the remaining ones are listed at once; doubled with each round.
-PAIRS_PER_ENTRY = 8
+# Pairs per prefix entry up to which the remaining ones are listed at once; doubled with each round. Most fail
+# the filters inside the join, so listing them costs less than another round.
+PAIRS_PER_ENTRY = 64
 
 Threshold = tuple[int, int]
 
@@ -178,14 +179,13 @@ def all_pairs(entries: DataFrame, threshold: Threshold) -> DataFrame:
     return met.select(F.col("x_set_id").alias("a"), F.col("y_set_id").alias("b")).distinct()
 
 
-def set_links(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Links ``a, b`` that join all sets which similarity connects."""
+def set_components(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """``node, component`` for all sets that similarity connects with others."""
     entries = stored(prefix_entries(sets, threshold), "prefix-entries")
     found = verified(pairs_with_first(entries.withColumn("component", F.col("set_id")), 0, threshold), sets, threshold)
-    links, turn = found, 0
+    links, merged, turn = found, connected_components(found), 0
     while True:
         turn += 1
-        merged = connected_components(links)
         now = stored(entries.join(merged, F.col("set_id") == F.col("node"), "left")
                      .withColumn("component", F.coalesce("component", "set_id")).drop("node"), "prefix-entries")
         groups = (now.groupBy("key", "component").agg(F.count("*").alias("size"))
@@ -193,14 +193,16 @@ def set_links(sets: DataFrame, threshold: Threshold) -> DataFrame:
         groups = stored(groups.where("size * size > inner"), "prefix-groups")
         entry_count, pair_count = groups.agg(F.sum("size"), F.sum((F.col("size") * F.col("size") - F.col("inner")) / 2)).first()
         if not entry_count:
-            return links
+            return merged
         # Only n-grams that still meet more than one component matter from here on.
         now = stored(now.join(groups.select("key"), "key", "left_semi"), "prefix-entries")
         last = pair_count <= PAIRS_PER_ENTRY * 2 ** turn * entry_count or found.isEmpty()
         found = verified(all_pairs(now, threshold) if last else pairs_with_first(now, turn, threshold), sets, threshold)
-        links = links.unionByName(found)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            merged = connected_components(links)
         if last:
-            return links
+            return merged
         entries = now.drop("component")
 
 
@@ -219,7 +221,7 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: Threshold = (4,
     paired = described.where("set_id is not null")
     least = stored(paired.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set-members")
     sets = stored(paired.join(least, ["set_id", "doc_id"]).dropDuplicates(["set_id"]), "ngram-sets")
-    nodes = connected_components(set_links(sets, threshold))
+    nodes = set_components(sets, threshold)
     named = nodes.join(least, F.col("node") == F.col("set_id"))
     ids = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     joined = named.join(ids, "component").select("set_id", "component_id")
