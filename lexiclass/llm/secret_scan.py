@@ -26,9 +26,9 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 # Weak parts by the role they play in a credential.
 WEAK = {
-    "identifier": re.compile(r"(?<![A-Z0-9])(?:ASIA|AIDA|AROA)[A-Z0-9]{16}(?![A-Z0-9])|(?:client|account|tenant)_id[\"']?\x20{0,8}[:=]\x20{0,8}[\"']?[A-Za-z0-9-]{6,64}"),
+    "identifier": re.compile(r"(?<![A-Z0-9])(?:ASIA|AIDA|AROA)[A-Z0-9]{16}(?![A-Z0-9])|(?:client|account|tenant)_id[\"']?\x20{0,8}[:=]\x20{0,8}[\"']?[A-Za-z0-9-]{6,}"),
     "key": re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
-    "endpoint": re.compile(r"(?:https?|s3|jdbc:[a-z]{2,12})://[^\s\"'<>]{4,2000}"),
+    "endpoint": re.compile(r"(?:https?|s3|jdbc:[a-z]{2,12})://[^\s\"'<>]{4,}"),
 }
 # What must lie near a weak part, each group by one of its roles.
 COMPLETED_BY = {
@@ -61,17 +61,18 @@ def weak_parts(text: str) -> list[Span]:
 def linked_parts(certain: list[Span], weak: list[Span], reach: int) -> list[Span]:
     """The weak parts whose counterparts lie within ``reach`` characters.
 
-    Starts are sorted per role, so each part needs one binary search per
-    counterpart however many parts a text holds.
+    The distance is the gap between both spans. Spans of one role never overlap,
+    so each part needs one binary search per counterpart however many a text holds.
     """
     starts: dict[str, list[int]] = {}
-    for kind, start, _ in sorted(certain + weak, key=lambda s: s[1]):
+    ends: dict[str, list[int]] = {}
+    for kind, start, end in sorted(certain + weak, key=lambda s: s[1]):
         starts.setdefault(kind, []).append(start)
+        ends.setdefault(kind, []).append(end)
 
     def near(role: str, start: int, end: int) -> bool:
-        places = starts.get(role, [])
-        at = bisect_left(places, start - reach)
-        return at < len(places) and places[at] <= end + reach
+        at = bisect_left(ends.get(role, []), start - reach)
+        return at < len(starts.get(role, [])) and starts[role][at] <= end + reach
 
     return [part for part in weak
             if all(any(near(role, part[1], part[2]) for role in group) for group in COMPLETED_BY[part[0]])]
