@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lexiclass.functions.lexicon import ENGLISH_STOP_WORDS
 from lexiclass.functions.text import CLOUD_WORD_PATTERN, word_count
+from lexiclass.session import checkpoint_dir
 
 # Kernel contributions beyond this many bandwidths underflow to 0.0 in double
 # precision (exp(-800) is below the smallest double), so skipping them
@@ -103,21 +104,27 @@ def class_collocations(labelled: DataFrame, threshold: float = 30.0,
     kept only when neither word is a stop word; word counts are those of the
     plural-merged unigrams.
     """
+    checkpoint_dir(labelled.sparkSession)
     stops = list(stop_words)
-    words = labelled.select("label", cloud_words(F.col(text_col)).alias("w"))
-    n = F.size("w")
-    pairs = F.zip_with(F.slice("w", 1, F.greatest(n - 1, F.lit(0))), F.slice("w", 2, F.greatest(n - 1, F.lit(0))),
-                       lambda a, b: F.struct(a.alias("w1"), b.alias("w2")))
-    kept_pairs = F.filter(pairs, lambda p: ~p["w1"].isin(stops) & ~p["w2"].isin(stops))
-    grams = words.select("label", F.filter("w", lambda x: ~x.isin(stops)).alias("uni"),
-                         kept_pairs.alias("bi"))
-    counts = (grams.select("label", F.explode("uni").alias("word"))
-              .groupBy("label", "word").agg(F.count(F.lit(1)).alias("count")))
+    places = [c for c in ("doc_id", "part", "parts") if "part" in labelled.columns]
+    words = labelled.select("label", *places, cloud_words(F.col(text_col)).alias("w"))
+    # Every word with the next one: the same rows count words and pairs.
+    following = F.slice("w", 2, F.greatest(F.size("w") - 1, F.lit(0)))
+    steps = (words.select("label", F.inline(F.arrays_zip(F.col("w").alias("word1"), following.alias("word2"))))
+             .groupBy("label", "word1", "word2").agg(F.count(F.lit(1)).alias("count")).checkpoint(eager=True))
+    counts = (steps.where(~F.col("word1").isin(stops))
+              .groupBy("label", F.col("word1").alias("word")).agg(F.sum("count").alias("count")))
     totals = counts.groupBy("label").agg(F.sum("count").alias("n_words"))
     merged, std = merge_plurals(counts, ["label"])
-    bigrams = (grams.select("label", F.explode("bi").alias("p"))
-               .groupBy("label", F.col("p.w1").alias("word1"), F.col("p.w2").alias("word2"))
-               .agg(F.count(F.lit(1)).alias("count")))
+    pairs = steps.where(F.col("word2").isNotNull())
+    if places:
+        ends = (words.where((F.col("parts") > 1) & (F.size("w") > 0))
+                .select("label", "doc_id", "part", F.element_at("w", 1).alias("word2"), F.element_at("w", -1).alias("last")))
+        before = F.lag("last").over(Window.partitionBy("doc_id").orderBy("part"))
+        spanning = ends.select("label", before.alias("word1"), "word2", F.lit(1).cast("bigint").alias("count"))
+        pairs = pairs.unionByName(spanning.where(F.col("word1").isNotNull()))
+    bigrams = (pairs.where(~F.col("word1").isin(stops) & ~F.col("word2").isin(stops))
+               .groupBy("label", "word1", "word2").agg(F.sum("count").alias("count")))
     word_counts = std.join(merged.withColumnRenamed("word", "std").withColumnRenamed("count", "c"), ["label", "std"])
     w1 = word_counts.select("label", F.col("word").alias("word1"), F.col("c").alias("word1_count"))
     w2 = word_counts.select("label", F.col("word").alias("word2"), F.col("c").alias("word2_count"))
@@ -133,7 +140,11 @@ def class_collocations(labelled: DataFrame, threshold: float = 30.0,
 
 
 def word_counts(labelled: DataFrame, text_col: str = "text") -> DataFrame:
-    return labelled.select("doc_id", "label", word_count(F.col(text_col)).alias("n_words"))
+    """``doc_id, label, n_words`` of documents, whole or in parts."""
+    counts = labelled.select("doc_id", "label", word_count(F.col(text_col)).alias("n_words"))
+    if "part" not in labelled.columns:
+        return counts
+    return counts.groupBy("doc_id", "label").agg(F.sum("n_words").alias("n_words"))
 
 
 def length_summary(counts: DataFrame) -> DataFrame:

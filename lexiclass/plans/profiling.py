@@ -3,44 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexiclass.operators import features as fe
 from lexiclass.operators import profiling as pr
 from lexiclass.plans import sql_fragments as sqlf
-from lexiclass.plans.inputs import labelled_documents, materialize
+from lexiclass.plans.inputs import labelled_parts, materialize
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.word_counts(labelled_documents(spark, folder))
+    return pr.word_counts(labelled_parts(spark, folder))
 
 
 def length_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.length_summary(pr.word_counts(labelled_documents(spark, folder)))
+    return pr.length_summary(pr.word_counts(labelled_parts(spark, folder)))
 
 
 def length_density(spark: SparkSession, folder: str) -> DataFrame:
-    counts = materialize(pr.word_counts(labelled_documents(spark, folder)))
+    counts = materialize(pr.word_counts(labelled_parts(spark, folder)))
     return pr.length_density(counts)
 
 
 def approx_word_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.approx_quantiles(pr.word_counts(labelled_documents(spark, folder)))
+    return pr.approx_quantiles(pr.word_counts(labelled_parts(spark, folder)))
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
-    labelled = labelled_documents(spark, folder)
-    toks = fe.remove_stop_words(fe.tokenize(labelled.select("label", "text")))
-    terms = toks.select("label", F.explode(fe.unigrams_and_bigrams(F.col("tokens"))).alias("term"))
-    return pr.approx_vocabulary_size(terms)
+    texts = materialize(labelled_parts(spark, folder))
+    return pr.approx_vocabulary_size(fe.term_occurrences(texts, id_cols=("doc_id", "label")))
 
 
 def class_terms(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.class_terms(materialize(labelled_documents(spark, folder)))
+    return pr.class_terms(materialize(labelled_parts(spark, folder)))
 
 
 def class_collocations(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.class_collocations(materialize(labelled_documents(spark, folder)))
+    return pr.class_collocations(materialize(labelled_parts(spark, folder)))
 
 
 WORD_COUNT_SQL = "WITH " + sqlf.labelled_ctes() + f"""
