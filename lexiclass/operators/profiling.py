@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lexiclass.functions.lexicon import ENGLISH_STOP_WORDS
 from lexiclass.functions.text import CLOUD_WORD_PATTERN, word_count
-from lexiclass.session import checkpoint_dir
+from lexiclass.sources.tables import stored
 
 # Kernel contributions beyond this many bandwidths underflow to 0.0 in double
 # precision (exp(-800) is below the smallest double), so skipping them
@@ -104,14 +104,13 @@ def class_collocations(labelled: DataFrame, threshold: float = 30.0,
     kept only when neither word is a stop word; word counts are those of the
     plural-merged unigrams.
     """
-    checkpoint_dir(labelled.sparkSession)
     stops = list(stop_words)
     places = [c for c in ("doc_id", "part", "parts") if "part" in labelled.columns]
     words = labelled.select("label", *places, cloud_words(F.col(text_col)).alias("w"))
     # Every word with the next one: the same rows count words and pairs.
     following = F.slice("w", 2, F.greatest(F.size("w") - 1, F.lit(0)))
-    steps = (words.select("label", F.inline(F.arrays_zip(F.col("w").alias("word1"), following.alias("word2"))))
-             .groupBy("label", "word1", "word2").agg(F.count(F.lit(1)).alias("count")).checkpoint(eager=True))
+    steps = stored(words.select("label", F.inline(F.arrays_zip(F.col("w").alias("word1"), following.alias("word2"))))
+                   .groupBy("label", "word1", "word2").agg(F.count(F.lit(1)).alias("count")), "steps")
     counts = (steps.where(~F.col("word1").isin(stops))
               .groupBy("label", F.col("word1").alias("word")).agg(F.sum("count").alias("count")))
     totals = counts.groupBy("label").agg(F.sum("count").alias("n_words"))
