@@ -45,3 +45,21 @@ def test_word_between_two_spanning_terms(spark):
                                   "abstract_id long, line_number int, abstract_text string")
     parts = label_parts(document_pieces(lines, chunk_bits=0))
     assert {(r.term, r.tf) for r in fe.term_frequencies(parts).collect()} == {("low", 1), ("works", 1), ("low works", 1)}
+
+
+def test_documents_of_one_part_are_counted_without_a_shuffle(spark):
+    docs = spark.range(20).select(F.col("id").alias("doc_id"), F.lit("renal scan and renal scan").alias("text"), F.lit(1).alias("parts"))
+    counted = fe.term_frequencies(docs.withColumn("part", F.lit(1)))
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert {(r.term, r.tf) for r in counted.where("doc_id = 7").collect()} == {("renal", 2), ("scan", 2), ("renal scan", 2), ("scan renal", 1)}
+
+
+def test_long_texts_are_cut_between_words(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choice(["renal", "scan ", "x\n", " the ", "\u00a0", "\u03b1-syn"]) for _ in range(60)) for _ in range(30)] + ["", " "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    parts = fe.text_parts(docs, 16).localCheckpoint()
+    found = parts.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("part", "text"))).alias("t"), F.max("parts").alias("n"))
+    assert {r.doc_id: r.text for r in found.select("doc_id", F.array_join("t.text", "").alias("text")).collect()} == dict(enumerate(texts))
+    assert found.agg(F.max("n")).first()[0] > 5
+    assert sorted(fe.term_frequencies(parts).collect()) == sorted(fe.term_frequencies(docs).collect())
