@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexiclass.functions.lexicon import MEDICAL_LEXICON
-from lexiclass.functions.text import normalize_whitespace, word_count
+from lexiclass.functions.text import RARE_WHITESPACE_CLASS, normalize_whitespace, substring_count, word_count
 from lexiclass.operators import labeling
 
 # (text, treatment / diagnosis / prevention scores, label, reason, cleaned text)
@@ -71,3 +71,16 @@ def test_inflected_keyword_leak(spark):
     rows = {(r["label"], r["word"]): (r["documents"], r["occurrences"])
             for r in labeling.inflected_keyword_leak(docs).collect()}
     assert rows == {("Treatment", "doses"): (1, 2), ("Treatment", "trials"): (1, 1), ("Diagnosis", "retests"): (1, 1)}
+
+
+def test_substring_counts_do_not_overlap_and_take_any_letter(spark):
+    rows = spark.createDataFrame([("testest café cafés",), ("nothing",), (None,)], "text string")
+    found = rows.select(substring_count(F.col("text"), "test"), substring_count(F.col("text"), "café")).collect()
+    assert [tuple(r) for r in found] == [(1, 2), (0, 0), (None, None)]
+
+
+def test_usual_spaces_need_no_replacement(spark):
+    text = F.lit(" a b　　c \t d e\x1cf  ")
+    assert spark.range(1).select(normalize_whitespace(text)).first()[0] == "a b c d e f"
+    plain = F.regexp_count(F.lit("most words lie between single spaces"), F.lit(RARE_WHITESPACE_CLASS))
+    assert spark.range(1).select(plain).first()[0] == 0
