@@ -136,3 +136,19 @@ def test_known_terms_are_counted_as_before(spark, fitted):
     known = fe.term_frequencies(rows.select("doc_id", "text"), STOP, known=vocab)
     expected = tf.join(vocab.select("term"), "term").select(*tf.columns)
     assert sorted(known.collect()) == sorted(expected.collect())
+
+
+def test_document_vectors_hold_the_weights_of_whole_and_cut_documents(spark, fitted, monkeypatch):
+    _, _, train, vocab, weights = fitted
+    monkeypatch.setattr(fe, "WORDS_TOGETHER", 3)
+    cut = [(1, 1, 2, "renal scan of"), (1, 2, 2, "the liver")]
+    parts = cut + [(i, 1, 1, text) for i, (text, _) in enumerate(DOCS) if i != 1]
+    docs = spark.createDataFrame(parts, "doc_id long, part int, parts int, text string").join(train, "doc_id")
+    totals = {r["term"]: (r["df"], r["total_count"]) for r in fe.term_totals(docs, STOP).collect()}
+    assert totals["renal scan"] == (2, 3) and totals["liver"] == (3, 3) and totals["scan liver"] == (1, 1)
+    found = {r["doc_id"]: r for r in fe.document_vectors(docs, vocab, STOP, ("doc_id", "label")).collect()}
+    assert sorted(found) == list(range(len(DOCS))) and found[5]["term_ids"] == []
+    expected = {(r["doc_id"], r["term_id"]): r["weight"] for r in weights.collect()}
+    got = {(i, t): w for i, r in found.items() for t, w in zip(r["term_ids"], r["weights"], strict=True)}
+    assert got == pytest.approx(expected)
+    assert all(r["term_ids"] == sorted(r["term_ids"]) for r in found.values())
