@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexiclass.operators import features as fe
+from lexiclass.operators import grouped_models
 from lexiclass.operators.grouped_models import naive_bayes_predictions
 from lexiclass.plans import comparisons, experiments
 from tests.test_models import CLASSES, DOCS, STOP
@@ -45,6 +46,29 @@ def test_texts_and_copies_of_a_group(spark):
     assert got["x", 2].probability == pytest.approx([1 / 4, 3 / 4])
 
 
+def test_terms_are_kept_once_for_all_groups(spark, monkeypatch):
+    """Texts, long ones in parts too, give the results of counted terms, and no stored table repeats documents for each group."""
+    words = ["red car", "blue sea", "red sea", "car", "blue blue car", ""]
+    texts = spark.createDataFrame([(d, p + 1, 1 + d % 2, words[(d + p) % 6]) for d in range(12) for p in range(1 + d % 2)],
+                                  "doc_id long, part int, parts int, text string").localCheckpoint()
+    rows = spark.createDataFrame([(g, d, "AB"[d % 3 == 0], "test" if d % 4 == g else "train", 1 + d % 2) for g in range(4) for d in range(12)],
+                                 "fold int, doc_id long, label string, split string, copies int")
+    sizes = []
+    store = grouped_models.stored
+
+    def counted(df, *args):
+        table = store(df, *args)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(grouped_models, "stored", counted)
+    found = [{(r.fold, r.doc_id): r for r in naive_bayes_predictions(t, rows, ["A", "B"], "fold", min_df=1, stop_words=[]).collect()}
+             for t in (texts, fe.term_frequencies(texts, []))]
+    assert len(found[0]) == 12 and found[0].keys() == found[1].keys()
+    assert all(found[0][key].probability == pytest.approx(found[1][key].probability) for key in found[0])
+    assert max(sizes[:4]) <= texts.count()
+
+
 def test_every_document_is_tested_once(spark):
     docs = spark.createDataFrame([(i, "A" if i < 23 else "B") for i in range(30)], "doc_id long, label string")
     rows = comparisons.fold_rows(docs, 5)
